@@ -73,8 +73,9 @@ def prefix_value(
     return j.withColumn(out, res).drop("__within", "__carry", "__first", "__inside", _BLOCK)
 
 
-def _seconds(c: Column) -> Column:
-    return F.floor(F.unix_micros(F.to_timestamp(c)) / F.lit(1_000_000)).cast("long")
+def _ticks(c: Column, unit_micros: int) -> Column:
+    micros = F.unix_micros(F.to_timestamp(c))
+    return micros if unit_micros == 1 else F.floor(micros / F.lit(unit_micros)).cast("long")
 
 
 def trailing_value(
@@ -86,10 +87,12 @@ def trailing_value(
     horizon_seconds: int,
     how: str = "min",
     block_seconds: int = TIME_BLOCK_SECONDS,
+    whole_seconds: bool = True,
 ) -> DataFrame:
     """Add ``out`` = min or max of ``value`` over rows of the same key with time in
     [t - horizon, t), t the row's time, compared in whole seconds.
 
+    With ``whole_seconds`` false times compare to the microsecond.
     The horizon must be a whole number K of blocks. For a row in block b the frame is the
     tail of block b-K, the whole blocks b-K+1 .. b-1 and the head of block b. Rows of block
     b-K are copied into partition (key, b) shifted by the horizon, so both partial blocks are
@@ -99,16 +102,20 @@ def trailing_value(
     if horizon_seconds % block_seconds:
         raise ValueError("horizon must be a whole number of blocks")
     k = horizon_seconds // block_seconds
+    unit = 1_000_000 if whole_seconds else 1
+    per_second = 1 if whole_seconds else 1_000_000
+    horizon = horizon_seconds * per_second
+    block = block_seconds * per_second
     agg = F.min if how == "min" else F.max
     combine = F.least if how == "min" else F.greatest
 
-    base = df.withColumn("__t", _seconds(F.col(ts)))
-    base = base.withColumn(_BLOCK, F.floor(F.col("__t") / F.lit(block_seconds)).cast("long"))
+    base = df.withColumn("__t", _ticks(F.col(ts), unit))
+    base = base.withColumn(_BLOCK, F.floor(F.col("__t") / F.lit(block)).cast("long"))
     slim = base.select(*keys, "__t", _BLOCK, F.col(value).alias("__v"))
     own = slim.withColumn("__own", F.lit(True))
     ctx = slim.select(
         *keys,
-        (F.col("__t") + F.lit(horizon_seconds)).alias("__t"),
+        (F.col("__t") + F.lit(horizon)).alias("__t"),
         (F.col(_BLOCK) + F.lit(k)).alias(_BLOCK),
         "__v",
         F.lit(False).alias("__own"),
