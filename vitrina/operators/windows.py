@@ -111,13 +111,12 @@ def trailing_value(
 
     base = df.withColumn("__t", _ticks(F.col(ts), unit))
     base = base.withColumn(_BLOCK, F.floor(F.col("__t") / F.lit(block)).cast("long"))
-    slim = base.select(*keys, "__t", _BLOCK, F.col(value).alias("__v"))
-    own = slim.withColumn("__own", F.lit(True))
-    ctx = slim.select(
+    own = base.withColumn("__v", F.col(value)).withColumn("__own", F.lit(True))
+    ctx = base.select(
         *keys,
         (F.col("__t") + F.lit(horizon)).alias("__t"),
         (F.col(_BLOCK) + F.lit(k)).alias(_BLOCK),
-        "__v",
+        F.col(value).alias("__v"),
         F.lit(False).alias("__own"),
     )
     part = keys + [_BLOCK]
@@ -129,22 +128,21 @@ def trailing_value(
         w.rangeBetween(0, Window.unboundedFollowing)
     )
     edges = (
-        own.unionByName(ctx)
-        .select(*part, "__t", "__own", combine(head, tail).alias("__edge"))
+        own.unionByName(ctx, allowMissingColumns=True)
+        .withColumn("__edge", combine(head, tail))
         .where(F.col("__own"))
-        .groupBy(*part, "__t")
-        .agg(F.min("__edge").alias("__edge") if how == "min" else F.max("__edge").alias("__edge"))
+        .drop("__own", "__v")
     )
 
-    blocks = slim.groupBy(*part).agg(agg("__v").alias("__bv"))
+    blocks = base.groupBy(*part).agg(agg(F.col(value)).alias("__bv"))
     if k > 1:
         wb = Window.partitionBy(*keys).orderBy(F.col(_BLOCK)).rangeBetween(-(k - 1), -1)
         mid = agg("__bv").over(wb)
     else:
-        mid = F.lit(None).cast(slim.schema["__v"].dataType)
+        mid = F.lit(None).cast(base.schema[value].dataType)
     blocks = blocks.select(*part, mid.alias("__mid"))
 
-    j = base.join(edges, on=part + ["__t"], how="left").join(blocks, on=part, how="left")
+    j = edges.join(blocks, on=part, how="left")
     return j.withColumn(out, combine(F.col("__edge"), F.col("__mid"))).drop(
         "__t", _BLOCK, "__edge", "__mid"
     )

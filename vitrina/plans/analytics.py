@@ -151,7 +151,7 @@ def delisted_products(spark: SparkSession, tables: str, window_days: int = 7) ->
     """Products not seen in any of their store's last ``window_days`` crawl days."""
     life = listing_lifespan(spark, tables)
     latest = life.groupBy("tienda").agg(F.max(F.to_date("last_seen")).alias("d"))
-    j = life.join(F.broadcast(latest), "tienda")
+    j = life.join(latest, "tienda")
     last_day = F.to_date("last_seen")
     return j.where(last_day < F.date_sub(F.col("d"), window_days - 1)).select(
         *KEY, "last_seen", F.datediff(F.col("d"), last_day).alias("days_absent")
@@ -332,9 +332,8 @@ def distinct_products_approx(spark: SparkSession, tables: str, exact_below: int
         F.approx_count_distinct("product_id", 0.01).alias("approx_products")
     )
     small = approx.where(F.col("approx_products") < exact_below).select("tienda", "day")
-    # one row per (store, day): bounded by stores x days, never by products
     exact = (
-        o.join(F.broadcast(small), ["tienda", "day"], "left_semi")
+        o.join(small, ["tienda", "day"], "left_semi")
         .groupBy("tienda", "day")
         .agg(F.count_distinct("product_id").alias("exact"))
     )
