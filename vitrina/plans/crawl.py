@@ -112,27 +112,32 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
         "Llanos": ca.pick_image(F.col("img_src"), F.col("img_srcset"), F.col("source_srcset"), pg.LLANOS_IMAGE_HOST),
     }, F.get(F.col("img_src"), 0))
 
-    # brand and category
-    tag = F.get(F.col("brand_texts"), 0)
-    marca = F.when(store.isin(*DIRECT_BRAND), cl.direct_fallback(store, tag, F.col("nombre"), bp)["brand"]) \
-        .otherwise(cl.dictionary_brand(store, F.col("nombre"), bp))
-    padded = text.fold_padded(F.col("nombre"))
+    # brand and category; shared pieces become columns so no expression tree is repeated
     origin = F.col("origin_category")
-    first_match = ru.first_match(padded, [r for r in rule_rows if r["pack"] == "first_match" and r["kind"] == "any"])
-    caribe = cl.by_origin(padded, origin, [r for r in rule_rows if r["pack"] == "caribe"])
-    ll_rule, ll_label = cl.whitelist_labels(padded, origin, [r for r in rule_rows if r["pack"] == "llanos"])
+    fm_rules = [r for r in rule_rows if r["pack"] == "first_match" and r["kind"] == "any"]
+    ll_rules = [r for r in rule_rows if r["pack"] == "llanos"]
     sab_rules = [r for r in rule_rows if r["pack"] == "sabana"]
-    sab = cl.flags_label(F.concat(F.lit(" "), text.fold_full(F.col("nombre")), F.lit(" ")), origin,
-                         [r for r in rule_rows if r["pack"] == "first_match" and r["kind"] == "any"],
-                         [r for r in sab_rules if r["kind"] == "none"])["label"]
-    sab_excl = ru._any_hit(text.fold_full(F.col("nombre")),
-                           [r["keyword"] or "" for r in sab_rules if r["label"] == "excluir" and r["kind"] == "any"])
+    d = d.withColumn("__padded", text.fold_padded(F.col("nombre"))) \
+        .withColumn("__folded", text.fold_full(F.col("nombre"))) \
+        .withColumn("__spaced", F.concat(F.lit(" "), F.col("__folded"), F.lit(" "))) \
+        .withColumn("__upper", F.upper(F.col("nombre")))
+    padded, folded = F.col("__padded"), F.col("__folded")
+    d = d.withColumn("__fm", ru.first_match(padded, fm_rules)) \
+        .withColumn("__ll_rule", F.when(store == "Llanos", cl.whitelist_rule_label(padded, origin, ll_rules))) \
+        .withColumn("__flags", F.when(store == "Sabana", cl.category_flags(
+            F.col("__spaced"), fm_rules, [r for r in sab_rules if r["kind"] == "none"])))
+    sab_excl = ru._any_hit(folded, [r["keyword"] or "" for r in sab_rules
+                                    if r["label"] == "excluir" and r["kind"] == "any"])
+    tag = F.get(F.col("brand_texts"), 0)
+    upper = F.col("__upper")
+    marca = F.when(store.isin(*DIRECT_BRAND), cl.direct_fallback(store, tag, upper, bp)["brand"]) \
+        .otherwise(cl.dictionary_brand(store, upper, bp))
     categoria = _by_store(store, {
-        "Sabana": F.when(sab_excl, F.lit("excluir")).otherwise(sab),
-        "Pacifico": F.when(origin != "", origin).otherwise(first_match),
-        "Caribe": caribe,
-        "Llanos": ll_label,
-    }, first_match)
+        "Sabana": F.when(sab_excl, F.lit("excluir")).otherwise(cl.resolve_flags(F.col("__flags"))),
+        "Pacifico": F.when(origin != "", origin).otherwise(F.col("__fm")),
+        "Caribe": cl.by_origin(padded, origin, [r for r in rule_rows if r["pack"] == "caribe"]),
+        "Llanos": cl.whitelist_label(F.col("__ll_rule"), origin, ll_rules),
+    }, F.col("__fm"))
 
     seller = text.strip_ws(F.regexp_replace(text.strip_ws(F.get(F.col("seller_texts"), 0)), "^Por ", ""))
     vendedor = F.when(store == "Llanos", F.when(F.coalesce(seller, F.lit("")) != "", seller)
