@@ -442,3 +442,27 @@ def offer_sample_stratified(spark: SparkSession, tables: str, k: int = 20, seed:
     s = s.withColumn("__draw", draw)
     t = top_k(s, ["tienda", "categoria"], [F.col("__draw"), F.col("product_id")], k, "product_id")
     return t.select("tienda", "categoria", "product_id", "nombre", "precio")
+
+
+def price_change_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """How often stores reprice: per store and category, priced products, observations,
+    price changes, products that changed at least once, and changes per product."""
+    p = priced(spark, tables, distinct=False).select(*KEY, "seq", "price", "cat")
+    w = prefix_value(p, KEY, "seq", "price", "old_price", "last")
+    changed = F.col("old_price").isNotNull() & (F.col("price") != F.col("old_price"))
+    g = w.groupBy("tienda", F.col("cat").alias("categoria")).agg(
+        F.count_distinct(*KEY).alias("products"),
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(changed).alias("changes"),
+        F.count_distinct(F.when(changed, F.col("product_id"))).alias("changed_products"),
+    )
+    return g.withColumn("changes_per_product", F.col("changes") / F.col("products"))
+
+
+PRICE_CHANGE_FREQUENCY_SQL = "WITH " + q.PRICED.strip() + """,
+h AS (SELECT *, lag(price) OVER (PARTITION BY tienda, product_id ORDER BY seq) AS old_price FROM priced)
+SELECT tienda, cat AS categoria, count(DISTINCT (tienda, product_id)) AS products, count(*) AS observations,
+  count(*) FILTER (WHERE old_price IS NOT NULL AND price <> old_price) AS changes,
+  count(DISTINCT CASE WHEN old_price IS NOT NULL AND price <> old_price THEN product_id END) AS changed_products,
+  count(*) FILTER (WHERE old_price IS NOT NULL AND price <> old_price) / count(DISTINCT (tienda, product_id)) AS changes_per_product
+FROM h GROUP BY ALL"""

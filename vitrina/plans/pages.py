@@ -516,3 +516,45 @@ def card_extraction(spark: SparkSession, tables: str) -> DataFrame:
     """Every page exploded into raw card rows (texts, attributes, links, image sources)."""
     c = ca.explode_cards(pages(spark, tables).where(F.col("html").isNotNull()))
     return ca.raw_fields(c).drop("card")
+
+
+LAST_PAGE_DETECT_SQL = f"""
+WITH cp AS ({CARDS_PER_PAGE_SQL.strip()}),
+n AS (SELECT page_id, regexp_extract(html, '{NAV}', 1) AS nav FROM listing_pages WHERE html IS NOT NULL),
+a AS (SELECT page_id, regexp_extract_all(nav, '{NAV_ANCHOR}', 1) AS attrs,
+        list_transform(regexp_extract_all(nav, '{NAV_ANCHOR}', 2), lambda x: {_decode_sql("regexp_replace(x, '<[^>]*>', '', 'g')")}) AS texts FROM n),
+z AS (SELECT page_id, list_transform(range(1, len(attrs) + 1), lambda i: {{'a': attrs[i], 't': texts[i]}}) AS items FROM a),
+f AS (SELECT page_id,
+  list_max(list_transform(list_filter(items, lambda x: regexp_matches(x.t, '^\\s*[0-9]+\\s*$')), lambda x: try_cast(trim(x.t) AS INTEGER))) AS max_label,
+  {q.first_int("(list_filter(items, lambda x: contains(regexp_extract(x.a, 'class=\"([^\"]*)\"', 1), 'active'))[1]).t")} AS active_label,
+  len(list_filter(items, lambda x: regexp_matches(regexp_extract(x.a, 'class=\"([^\"]*)\"', 1), '(^|\\s)next(\\s|$)'))) > 0 AS has_next
+  FROM z)
+SELECT f.page_id, max_label, active_label, has_next,
+  (NOT has_next OR coalesce(active_label >= max_label, false) OR cp.cards = 0) AS is_last
+FROM f JOIN cp USING (page_id)"""
+
+_LLANOS_CARDS_SQL = """c AS (SELECT page_id, unnest(range(1, len(a) + 1))::INTEGER AS pos, unnest(a) AS card FROM
+  (SELECT page_id, regexp_extract_all(html, '(?s)(<a\\b[^>]*data-pod="catalyst-pod"[^>]*>.*?</a>)', 1) AS a
+   FROM listing_pages WHERE store = 'Llanos' AND html IS NOT NULL))"""
+
+
+def _last_on_host_sql(srcset: str) -> str:
+    urls = (f"list_filter(list_transform(string_split_regex({srcset}, ',\\s+http'), "
+            f"lambda e, i: regexp_extract(CASE WHEN i = 1 THEN e ELSE 'http' || e END, '^(\\S*)', 1)), "
+            f"lambda u: contains(u, '{LLANOS_IMAGE_HOST}'))")
+    return f"CASE WHEN {srcset} IS NOT NULL AND len({urls}) > 0 THEN {urls}[-1] END"
+
+
+IMAGE_PICK_SQL = "WITH " + _LLANOS_CARDS_SQL + f""",
+s AS (SELECT page_id, pos,
+  nullif(regexp_extract(card, '(?s)<img\\b[^>]*?\\ssrc="([^"]*)"', 1), '') AS src,
+  CASE WHEN regexp_matches(card, '(?s)<img\\b[^>]*?\\ssrcset="') THEN regexp_extract(card, '(?s)<img\\b[^>]*?\\ssrcset="([^"]*)"', 1) END AS iset,
+  CASE WHEN regexp_matches(card, '(?s)<source\\b[^>]*?\\ssrcset="') THEN regexp_extract(card, '(?s)<source\\b[^>]*?\\ssrcset="([^"]*)"', 1) END AS sset
+  FROM c)
+SELECT page_id, pos, coalesce(CASE WHEN starts_with(src, 'http') AND contains(src, '{LLANOS_IMAGE_HOST}') THEN src END,
+  {_last_on_host_sql('iset')}, {_last_on_host_sql('sset')}) AS image
+FROM s"""
+
+SELLER_DEFAULT_SQL = "WITH " + _LLANOS_CARDS_SQL + f""",
+s AS (SELECT page_id, pos, {q.trim_ws("regexp_replace(" + q.trim_ws(_decode_sql("regexp_replace(regexp_extract(card, '(?s)<b class=\"pod-seller\"[^>]*>(.*?)</b>', 1), '<[^>]*>', '', 'g')")) + ", '^Por ', '')")} AS name FROM c)
+SELECT page_id, pos, CASE WHEN name <> '' THEN name ELSE 'Llanos' END AS seller FROM s"""
