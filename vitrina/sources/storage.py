@@ -21,19 +21,20 @@ _COMMIT = "_PUBLISHED.json"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs (``spark.checkpoint.dir``)."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # Set earlier in this session; the context adds one subfolder of its own.
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster before running jobs"
             )
+        # spark.checkpoint.dir cannot change once the session runs; the context's folder can.
         root = tempfile.mkdtemp(prefix="vitrina-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
