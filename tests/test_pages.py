@@ -39,6 +39,29 @@ def test_pacifico_fallback_chain_takes_first_non_empty_then_filters(spark):
     assert "Celular B" in cards[0]["card"]
 
 
+def test_first_seen_product_link_wins_even_when_that_card_is_dropped(spark):
+    html = (
+        "<html><body>"
+        '<div class="e-con e-child"><a href="https://s.example/producto/a/"><span> </span></a></div>'
+        '<div class="e-con e-child"><a href="https://s.example/producto/b/"><span>Celular B</span></a></div>'
+        '<div class="e-con e-child"><a href="https://s.example/producto/a/"><span>Celular A</span></a></div>'
+        '<div class="e-con e-child"><a href="https://s.example/producto/b/"><span>Celular B2</span></a></div>'
+        "</body></html>"
+    )
+    p = page(spark, "Pacifico", html)
+    assert [c["pos"] for c in ca.explode_first_seen_cards(p).collect()] == [1, 2]
+    out = crawl.cards_to_offers(ca.raw_fields(ca.explode_first_seen_cards(p)), [], {}).collect()
+    # the first card of link a is nameless and dropped; its later repeat stays dropped
+    assert [(o["pos"], o["nombre"]) for o in out] == [(2, "Celular B")]
+
+
+def test_repeated_links_count_for_other_stores(spark):
+    html = ('<ul class="listado-productos"><li><a href="/p/1"><div class="nombre">Uno</div></a></li>'
+            '<li><a href="/p/1"><div class="nombre">Uno otra vez</div></a></li></ul>')
+    p = page(spark, "Caribe", html)
+    assert [c["pos"] for c in ca.explode_first_seen_cards(p).collect()] == [1, 2]
+
+
 def test_cut_short_page_keeps_last_card(spark):
     html = ('<ul class="listado-productos"><li><a href="/p/1"><div class="nombre">Uno</div></a></li>'
             '<li><a href="/p/2"><div class="nombre">Dos</div>')
@@ -94,3 +117,15 @@ def test_rules_as_list_equal_rules_as_table(spark):
     table = spark.createDataFrame(rules, "rule_id long, pack string, rank int, label string, kind string, origin string, keyword string")
     as_join = {r["id"]: r["label"] for r in ru.first_match_by_join(items, "t", "id", table).collect()}
     assert as_list == as_join == {0: "celulares", 1: "otros", 2: "pantallas", 3: "tablets", 4: "consolas"}
+
+
+def test_keyword_sets_match_literally(spark):
+    kws = ["a.b", "x\\Ey", "(c", "[d]"]
+    df = spark.createDataFrame(
+        [(1, "zza.bzz"), (2, "axb"), (3, "1x\\Ey2"), (4, "q(cq"), (5, "[d]"), (6, "d"), (7, None)],
+        "id int, t string",
+    )
+    got = {r["id"]: r["hit"] for r in df.select("id", ru._any_hit(F.col("t"), kws).alias("hit")).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: True, 5: True, 6: False, 7: None}
+    every = df.select(ru._any_hit(F.col("t"), ["zz", ""]).alias("hit")).collect()
+    assert all(r["hit"] for r in every)

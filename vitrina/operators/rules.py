@@ -51,11 +51,24 @@ def pack_brand(store: Column, upper_name: Column, packs: dict[str, list[str]]) -
     return out
 
 
+def quote_literal(text: str) -> str:
+    """``text`` as a Java regex that matches it literally (as ``Pattern.quote`` does)."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def _any_hit(txt: Column, keywords: list[str]) -> Column:
-    cond = F.lit(False)
-    for k in keywords:
-        cond = cond | (F.lit(True) if k == "" else txt.contains(k))
-    return cond
+    """True when any keyword is a substring of ``txt``; '' hits everything, and otherwise a
+    null text gives null.
+
+    One regex alternation instead of a chain of ``contains``, so ``txt`` appears once in
+    the expression however many keywords a rule has.
+    """
+    if not keywords:
+        return F.lit(False)
+    if "" in keywords:
+        return F.lit(True)
+    alternation = "|".join(quote_literal(k) for k in dict.fromkeys(keywords))
+    return txt.rlike(alternation)
 
 
 def ranked_labels(rules: list[dict]) -> list[tuple[int, str, list[str]]]:

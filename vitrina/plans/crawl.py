@@ -3,12 +3,13 @@
 Each store is a configuration of the same column expressions: which texts make the name,
 how prices become list price / promotion / discount, which brand and category rules
 apply, and which fields the store assigns. Everything after the regex cut is a native
-projection; the only shuffle before the fold is the per-page first-seen link rule.
+projection. The per-page first-seen link rule runs on each page's card array, so nothing
+shuffles before the fold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import links, money, text
@@ -53,7 +54,8 @@ def _fmt(n: Column, store: str) -> Column:
 
 
 def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[str]]) -> DataFrame:
-    """Clean raw card rows (``cards.raw_fields``) into offer rows shaped like scraped offers."""
+    """Clean raw card rows (``cards.raw_fields`` of ``cards.explode_first_seen_cards``) into
+    offer rows shaped like scraped offers."""
     store = F.col("store")
     names = F.col("name_texts")
     name_raw = _by_store(store, {"Pacifico": F.array_join(names, " ")}, F.get(names, 0))
@@ -62,12 +64,6 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
     href = _by_store(store, {"Pacifico": pac_href}, F.get(hrefs, 0))
     d = raw.withColumn("name_raw", name_raw).withColumn("href", href)
 
-    # first occurrence of a product link on a page wins, even when that card is dropped later
-    w = Window.partitionBy("page_id", "href").orderBy("pos")
-    d = d.withColumn("__dup", (store == "Pacifico") & F.col("href").isNotNull()
-                     & (F.row_number().over(w) > 1))
-    d = d.where(~F.col("__dup"))
-
     nombre = text.strip_ws(F.col("name_raw"))
     keep = F.when(store.isin(*UNTRIMMED_NAME_TEST), F.coalesce(F.col("name_raw"), F.lit("")) != "") \
         .otherwise(F.coalesce(nombre, F.lit("")) != "")
@@ -168,7 +164,7 @@ def pages_to_offers(spark: SparkSession, tables: str, kept_only: bool = False) -
     p = p.join(seeds, "seed_id", "left").withColumn(
         "origin_category", F.coalesce(F.col("origin_category"), F.col("seed_origin"))
     ).drop("seed_origin")
-    raw = ca.raw_fields(ca.explode_cards(p))
+    raw = ca.raw_fields(ca.explode_first_seen_cards(p))
     rule_rows = ru.collect_rules(read_table(spark, tables, "category_rules"))
     bp = cl.packs(spark, tables)
     return cards_to_offers(raw, rule_rows, bp)
