@@ -65,3 +65,33 @@ def test_daily_and_alert_streams_equal_batch(spark, run_dir):
     h = prefix_value(p, fo.KEY, "seq", "price", "old", "last").where(
         "old is not null and price <> old and price <= old * 0.9")
     assert alerts == {(r["seq"], r["tienda"], r["product_id"], r["old"], r["price"]) for r in h.collect()}
+
+
+def test_fold_stream_rewrites_only_touched_buckets(spark, run_dir):
+    rows, state = make_case(13)
+    o, s = frames(spark, rows, state)
+    mid = sorted(r["seq"] for r in rows)[len(rows) // 2]
+    first, later = o.where(F.col("seq") <= mid), o.where(F.col("seq") > mid)
+    # the second file holds the later rows of one product only, so it touches one bucket
+    pid = fo.keyed(later).where(F.col("reject").isNull()).select("product_id").first()[0]
+    mine = fo.keyed(later).where(F.col("product_id") == pid).select("seq")
+    one = later.join(mine, "seq")
+    rest = later.join(mine, "seq", "left_anti")
+    landing = f"{run_dir}/landing"
+    first.coalesce(1).write.parquet(f"{landing}/file=00000")
+    fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out", n_buckets=16)
+    table = fold_stream.snapshot_table(spark, f"{run_dir}/out")
+    before = table.info(table.latest())["buckets"]
+    one.coalesce(1).write.parquet(f"{landing}/file=00001")
+    fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out", n_buckets=16)
+    after = table.info(table.latest())["buckets"]
+    assert len({b for b in after if before.get(b) != after[b]}) == 1
+    assert set(before) <= set(after)
+    rest.coalesce(1).write.parquet(f"{landing}/file=00002")
+    fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out", n_buckets=16)
+    # a later file applies only rows above the highest seq applied before it (arrival order)
+    high = one.agg(F.max("seq")).first()[0]
+    applied = first.unionByName(one).unionByName(rest.where(F.col("seq") > high))
+    expected = {tuple(r) for r in fo.fold(applied, s).collect()}
+    got = {tuple(r) for r in fold_stream.latest_snapshot(spark, f"{run_dir}/out").collect()}
+    assert got == expected

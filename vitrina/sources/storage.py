@@ -14,7 +14,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMIT = "_PUBLISHED.json"
 
@@ -118,16 +120,20 @@ class VersionedTable:
     def is_published(self, version: int) -> bool:
         return self.info(version) is not None
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v=") and self.is_published(int(name[2:])):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def listed(self) -> list[int]:
+        """Version numbers that have a folder, published or not, in ascending order."""
+        return sorted(int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v="))
 
-    def latest(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+    def versions(self) -> list[int]:
+        return [v for v in self.listed() if self.is_published(v)]
+
+    def latest(self, below: int | None = None) -> int | None:
+        """Greatest published version (below ``below`` when given); reads markers from the
+        top down, so a long-lived table costs one marker read, not one per version."""
+        for v in reversed(self.listed()):
+            if (below is None or v < below) and self.is_published(v):
+                return v
+        return None
 
     def publish(
         self,
@@ -161,3 +167,80 @@ def local_path(path: str) -> str | None:
     """Plain file-system path of ``path`` when it lives on the local file system."""
     p = _local(path)
     return p if p is not None and os.path.isabs(p) else None
+
+
+# Hash buckets of a keyed table, the unit a micro-batch rewrites: at least MIN_BUCKETS, and
+# about ROWS_PER_BUCKET rows each at the size the table starts with.
+MIN_BUCKETS = 16
+MAX_BUCKETS = 1 << 16
+ROWS_PER_BUCKET = 1_000_000
+_BUCKET = "__bucket"
+
+
+def buckets_for(rows: int) -> int:
+    """Bucket count for a keyed table of ``rows`` rows."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+
+
+class BucketedTable(VersionedTable):
+    """A keyed table whose versions are sets of hash buckets of the key.
+
+    ``publish_buckets(df, version, base)`` writes only the buckets the rows of ``df`` fall in;
+    every other bucket of the new version is the folder of version ``base``, shared by
+    reference through the version's manifest. A job that changes a few keys therefore reads
+    and rewrites those keys' buckets, not the whole table. Old folders stay as long as a
+    version names them; nothing is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 n_buckets: int = MIN_BUCKETS):
+        super().__init__(spark, root)
+        self.keys = keys
+        self.n_buckets = n_buckets
+        latest = self.latest()
+        if latest is not None:
+            # the bucket count of an existing table wins, so versions stay comparable
+            self.n_buckets = int(self.info(latest)["n_buckets"])
+
+    def bucket(self) -> Column:
+        """Bucket number of a row, from its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
+
+    def publish_buckets(self, df: DataFrame, version: int, base: int | None,
+                        meta: dict | None = None) -> bool:
+        """Write the buckets of ``df`` as ``version``; the other buckets come from ``base``.
+
+        ``df`` must hold every row of each bucket it touches. Returns False when the version
+        already exists.
+        """
+        if self.is_published(version):
+            return False
+        attempt = f"{self.root}/v={version:012d}/attempt-{uuid.uuid4().hex[:12]}"
+        # one task per bucket, so each bucket folder holds one file
+        df.withColumn(_BUCKET, self.bucket()).repartition(_BUCKET).write.mode("errorifexists") \
+            .partitionBy(_BUCKET).parquet(attempt)
+        buckets = dict(self.info(base)["buckets"]) if base is not None else {}
+        prefix = f"{_BUCKET}="
+        for name in list_names(self.spark, attempt):
+            if name.startswith(prefix):
+                buckets[str(int(name[len(prefix):]))] = f"{attempt}/{name}"
+        info = {"version": version, "path": attempt, "n_buckets": self.n_buckets,
+                "schema": df.schema.json(), "buckets": buckets, **(meta or {})}
+        write_text(self.spark, self._marker(version), json.dumps(info))
+        return True
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of ``version`` (default latest), only of ``buckets`` when given."""
+        if version is None:
+            version = self.latest()
+        info = None if version is None else self.info(version)
+        if info is None:
+            raise FileNotFoundError(f"no published version under {self.root}")
+        if "buckets" not in info:
+            return super().read(version)
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        paths = [p for b, p in sorted(info["buckets"].items()) if wanted is None or b in wanted]
+        schema = StructType.fromJson(json.loads(info["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

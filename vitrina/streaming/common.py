@@ -52,5 +52,4 @@ def run_batches(
 
 def previous(table: VersionedTable, version: int) -> int | None:
     """Greatest published version below ``version``."""
-    vs = [v for v in table.versions() if v < version]
-    return vs[-1] if vs else None
+    return table.latest(below=version)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina.operators import fold as fo
-from vitrina.sources.storage import VersionedTable
-from vitrina.streaming.common import batch_max_seq, fresh_rows, previous, read_offer_stream, run_batches
+from vitrina.sources.storage import BucketedTable, buckets_for
+from vitrina.streaming.common import fresh_rows, previous, read_offer_stream, run_batches
 
 
-def snapshot_table(spark: SparkSession, out_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_root}/snapshot")
+def snapshot_table(spark: SparkSession, out_root: str, n_buckets: int = 1) -> BucketedTable:
+    """The stream's snapshot; an existing table keeps the bucket count it was created with."""
+    return BucketedTable(spark, f"{out_root}/snapshot", fo.KEY, n_buckets)
 
 
 def start_fold_stream(
@@ -20,15 +22,22 @@ def start_fold_stream(
     out_root: str,
     files_per_batch: int = 1,
     until_done: bool = True,
+    n_buckets: int | None = None,
 ):
     """Fold landed offers into ``state`` one micro-batch at a time.
 
     Version 0 is the stored state; version b+1 is the snapshot after micro-batch b. The
     version's metadata keeps the highest seq applied, so re-delivered rows are skipped.
+    The snapshot is kept in hash buckets of the product key: a micro-batch reads and
+    rewrites only the buckets its products fall in, so its cost follows the batch, not the
+    size of the snapshot. Without ``n_buckets`` the count follows the size of the state
+    the stream starts from (``storage.buckets_for``).
     """
     snaps = snapshot_table(spark, out_root)
     if not snaps.is_published(0):
-        snaps.publish(fo.current_state(state), 0, meta={"max_seq": -1})
+        start = fo.current_state(state)
+        snaps.n_buckets = n_buckets or buckets_for(start.count())
+        snaps.publish_buckets(start, 0, None, meta={"max_seq": -1})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -36,10 +45,17 @@ def start_fold_stream(
             return
         prev = previous(snaps, version)
         high = int(snaps.info(prev)["max_seq"])
-        rows = fresh_rows(batch, high)
-        rows = rows.cache()
-        new_high = batch_max_seq(rows, high)
-        snaps.publish(fo.fold(rows, snaps.read(prev)), version, meta={"max_seq": new_high})
+        rows = fresh_rows(batch, high).cache()
+        # one pass for the new high-water mark and the buckets the batch's products fall in
+        # (at most n_buckets numbers reach the driver)
+        seen = fo.keyed(rows).agg(
+            F.max("seq").alias("m"),
+            F.collect_set(F.when(F.col("reject").isNull(), snaps.bucket())).alias("b"),
+        ).first()
+        new_high = high if seen["m"] is None else max(high, int(seen["m"]))
+        touched = sorted(seen["b"])
+        snaps.publish_buckets(fo.fold(rows, snaps.read(prev, touched)), version, prev,
+                              meta={"max_seq": new_high})
         rows.unpersist()
 
     return run_batches(read_offer_stream(spark, landing, files_per_batch),
