@@ -20,7 +20,7 @@ from vitrina.plans import classify as cl
 from vitrina.plans import offers as of
 from vitrina.plans import pages as pg
 from vitrina.sources.storage import VersionedTable, run_folder
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_table, spread
 
 # Fields each store assigns on every card (promotion fields of the price-set store depend
 # on the prices found).
@@ -157,7 +157,7 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
 
 def pages_to_offers(spark: SparkSession, tables: str, kept_only: bool = False) -> DataFrame:
     """Cut every saved page into cards and clean each card into one offer row."""
-    p = read_table(spark, tables, "listing_pages").where(F.col("html").isNotNull())
+    p = spread(read_table(spark, tables, "listing_pages").where(F.col("html").isNotNull()))
     if kept_only:
         p = pg.with_status(p).where(F.col("status") == "kept").drop("status")
     seeds = pg.seeds(spark, tables).select("seed_id", F.col("origin_category").alias("seed_origin"))

@@ -63,3 +63,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer tasks than there are cores.
+
+    Large inputs arrive in many file splits and come back unchanged, with no shuffle. A small
+    input of CPU-heavy rows (whole saved pages) would otherwise run in a few tasks; it is
+    spread round-robin. Call it on a plain scan: sizing the plan of a scan runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
