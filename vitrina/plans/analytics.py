@@ -466,3 +466,46 @@ SELECT tienda, cat AS categoria, count(DISTINCT (tienda, product_id)) AS product
   count(DISTINCT CASE WHEN old_price IS NOT NULL AND price <> old_price THEN product_id END) AS changed_products,
   count(*) FILTER (WHERE old_price IS NOT NULL AND price <> old_price) / count(DISTINCT (tienda, product_id)) AS changes_per_product
 FROM h GROUP BY ALL"""
+
+
+def promo_duration(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per promotion run of each product: from the first to the last observation
+    showing a promotion, until an observation without one ends the run.
+
+    The last observation without a promotion before each row (a block-wise prefix maximum,
+    so a very busy product is not sorted in one task) names the run a row belongs to; the
+    runs themselves are an aggregation. ``ongoing`` marks a run that holds the product's
+    latest observation.
+    """
+    o = observations(spark, tables, distinct=False).select(
+        *KEY, "seq", "scraped_at", F.col("promocion_num").alias("promo"))
+    o = o.withColumn("__off", F.when(F.col("promo").isNull(), F.col("seq")))
+    runs = prefix_value(o, KEY, "seq", "__off", "run_after", "max").where(F.col("promo").isNotNull())
+    runs = runs.groupBy(*KEY, F.coalesce(F.col("run_after"), F.lit(-1)).alias("run_after")).agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.min_by("scraped_at", "seq").alias("started_at"),
+        F.max_by("scraped_at", "seq").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_obs"), F.min("promo").alias("lowest_promo"),
+    )
+    latest = o.groupBy(*KEY).agg(F.max("seq").alias("__latest"))
+    seconds = F.unix_seconds(F.to_timestamp("ended_at")) - F.unix_seconds(F.to_timestamp("started_at"))
+    return runs.join(latest, KEY).select(
+        *KEY, "first_seq", "last_seq", "started_at", "ended_at", "n_obs",
+        seconds.alias("duration_seconds"), "lowest_promo",
+        (F.col("last_seq") == F.col("__latest")).alias("ongoing"),
+    )
+
+
+PROMO_DURATION_SQL = "WITH " + q.VALID.strip() + f""",
+p AS (SELECT seq, tienda, product_id, scraped_at, {q.price_num('promocion')} AS promo FROM valid),
+g AS (SELECT *, max(CASE WHEN promo IS NULL THEN seq END) OVER (PARTITION BY tienda, product_id
+        ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_after FROM p),
+latest AS (SELECT tienda, product_id, max(seq) AS m FROM p GROUP BY tienda, product_id)
+SELECT g.tienda, g.product_id, min(seq) AS first_seq, max(seq) AS last_seq,
+  arg_min(scraped_at, seq) AS started_at, arg_max(scraped_at, seq) AS ended_at, count(*) AS n_obs,
+  floor(epoch(arg_max(scraped_at, seq)))::BIGINT - floor(epoch(arg_min(scraped_at, seq)))::BIGINT
+    AS duration_seconds,
+  min(promo) AS lowest_promo, max(seq) = any_value(latest.m) AS ongoing
+FROM g JOIN latest USING (tienda, product_id)
+WHERE promo IS NOT NULL
+GROUP BY g.tienda, g.product_id, coalesce(run_after, -1)"""
