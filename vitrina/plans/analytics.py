@@ -509,3 +509,47 @@ SELECT g.tienda, g.product_id, min(seq) AS first_seq, max(seq) AS last_seq,
 FROM g JOIN latest USING (tienda, product_id)
 WHERE promo IS NOT NULL
 GROUP BY g.tienda, g.product_id, coalesce(run_after, -1)"""
+
+
+# The marketplace store and the seller name it uses for its own listings.
+MARKETPLACE = "Llanos"
+MARKETPLACE_SELLER = "Llanos"
+
+
+def seller_price_gap(spark: SparkSession, tables: str, store: str = MARKETPLACE,
+                     own_seller: str = MARKETPLACE_SELLER) -> DataFrame:
+    """Marketplace products offered by two or more sellers: the store's own lowest price,
+    the cheapest other seller and the gap between them (positive when a seller undercuts
+    the store; null when the store does not sell the product itself).
+
+    A product is a name key (as in store_price_compare) among current listings; both steps
+    are aggregations, so a product listed by very many sellers is combined map-side.
+    """
+    s = current_priced(spark, tables).where((F.col("tienda") == store) & F.col("price").isNotNull())
+    seller = F.coalesce(text.strip_ws(F.col("vendedor")), F.lit(own_seller))
+    per_seller = s.groupBy(text.name_key(F.col("nombre")).alias("name_key"), seller.alias("seller")) \
+        .agg(F.min("price").alias("price"))
+    own = F.col("seller") == own_seller
+    g = per_seller.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("n_sellers"),
+        F.min(F.when(own, F.col("price"))).alias("store_price"),
+        F.min(F.when(~own, F.struct("price", "seller"))).alias("best"),
+    )
+    gap = F.col("store_price") - F.col("best.price")
+    return g.where(F.col("n_sellers") >= 2).select(
+        "name_key", "n_sellers", "store_price", F.col("best.seller").alias("cheapest_seller"),
+        F.col("best.price").alias("cheapest_seller_price"), gap.alias("gap"),
+        (gap * F.lit(100.0) / F.col("store_price")).alias("gap_pct"),
+    )
+
+
+SELLER_PRICE_GAP_SQL = _snapshot_sql(f"""s AS (SELECT {q.name_key('nombre')} AS name_key,
+  coalesce({q.trim_ws('vendedor')}, '{MARKETPLACE_SELLER}') AS seller, min({q.price_num('precio')}) AS price
+  FROM snapshot WHERE tienda = '{MARKETPLACE}' AND {q.price_num('precio')} IS NOT NULL GROUP BY ALL),
+g AS (SELECT name_key, count(*) AS n_sellers,
+  min(price) FILTER (WHERE seller = '{MARKETPLACE_SELLER}') AS store_price,
+  arg_min(seller, (price, seller)) FILTER (WHERE seller <> '{MARKETPLACE_SELLER}') AS cheapest_seller,
+  min(price) FILTER (WHERE seller <> '{MARKETPLACE_SELLER}') AS cheapest_seller_price
+  FROM s GROUP BY name_key HAVING count(*) >= 2)
+SELECT *, store_price - cheapest_seller_price AS gap,
+  (store_price - cheapest_seller_price) * 100.0 / store_price AS gap_pct FROM g""")
