@@ -160,9 +160,21 @@ class VersionedTable:
         info = None if version is None else self.info(version)
         if info is None:
             raise FileNotFoundError(f"no published version under {self.root}")
+        if "buckets" in info:
+            return _read_buckets(self.spark, info, None)
         return self.spark.read.parquet(info["path"])
 
 
+def _read_buckets(spark: SparkSession, info: dict, buckets: list[int] | None) -> DataFrame:
+    """Rows of a bucketed version's manifest, only of ``buckets`` when given."""
+    wanted = None if buckets is None else {str(b) for b in buckets}
+    paths = [p for b, p in sorted(info["buckets"].items()) if wanted is None or b in wanted]
+    schema = StructType.fromJson(json.loads(info["schema"]))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def local_path(path: str) -> str | None:
     """Plain file-system path of ``path`` when it lives on the local file system."""
     p = _local(path)
@@ -238,9 +250,4 @@ class BucketedTable(VersionedTable):
             raise FileNotFoundError(f"no published version under {self.root}")
         if "buckets" not in info:
             return super().read(version)
-        wanted = None if buckets is None else {str(b) for b in buckets}
-        paths = [p for b, p in sorted(info["buckets"].items()) if wanted is None or b in wanted]
-        schema = StructType.fromJson(json.loads(info["schema"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return _read_buckets(self.spark, info, buckets)

@@ -1,7 +1,7 @@
 """Daily lowest, highest and last price per product, computed on offers read as a stream.
 
-State is the per-(product, day) aggregate table itself, merged with each micro-batch, so
-rows that arrive days late still count. Days older than the newest day seen minus a grace
+State is the per-(product, day) aggregate table itself, kept in hash buckets of the day and
+merged with each micro-batch bucket by bucket, so rows that arrive days late still count. Days older than the newest day seen minus a grace
 period are appended once to a table of finished days.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import money
 from vitrina.operators import fold as fo
-from vitrina.sources.storage import VersionedTable
+from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
 from vitrina.streaming.common import batch_max_seq, fresh_rows, previous, read_offer_stream, run_batches
 
 KEY = ["tienda", "product_id", "day"]
@@ -42,10 +42,14 @@ def merge(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def start_daily_price_stream(
     spark: SparkSession, landing: str, out_root: str, grace_days: int = 3,
-    files_per_batch: int = 1, until_done: bool = True,
+    files_per_batch: int = 1, until_done: bool = True, n_buckets: int = MIN_BUCKETS,
 ):
-    """Maintain the daily price table from landed offers; versions follow micro-batches."""
-    aggs = VersionedTable(spark, f"{out_root}/daily")
+    """Maintain the daily price table from landed offers; versions follow micro-batches.
+
+    The table is kept in ``n_buckets`` hash buckets of the day: a micro-batch, which mostly
+    holds recent days, reads and rewrites only the buckets of the days it contains.
+    """
+    aggs = BucketedTable(spark, f"{out_root}/daily", ["day"], n_buckets)
     finished = VersionedTable(spark, f"{out_root}/finished_days")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -58,14 +62,16 @@ def start_daily_price_stream(
         rows = fresh_rows(batch, high).cache()
         new_high = batch_max_seq(rows, high)
         part = daily_partials(rows)
-        merged = part if prev is None else merge(aggs.read(prev), part)
-        newest = rows.agg(F.max(F.to_date("scraped_at")).alias("d")).first()["d"]
+        days = rows.select(F.to_date("scraped_at").alias("day")).agg(
+            F.max("day").alias("d"), F.collect_set(aggs.bucket()).alias("b")).first()
+        newest = days["d"]
+        merged = part if prev is None else merge(aggs.read(prev, sorted(days["b"])), part)
         old_h = info.get("horizon")
         horizon = old_h
         if newest is not None:
             h = newest - datetime.timedelta(days=grace_days)
             horizon = str(h) if old_h is None or str(h) > old_h else old_h
-        aggs.publish(merged, version, meta={"max_seq": new_high, "horizon": horizon})
+        aggs.publish_buckets(merged, version, prev, meta={"max_seq": new_high, "horizon": horizon})
         if horizon is not None and horizon != old_h:
             done = aggs.read(version).where(F.col("day") <= F.lit(horizon).cast("date"))
             if old_h is not None:

@@ -1,9 +1,10 @@
 """Streaming alerts for price drops of at least a given share against the previous price.
 
-State is one row per product with its last priced observation; each micro-batch finds its
-price changes against that state and within the batch, appends the alerts as the batch's
+State is one row per product with its last priced observation, in hash buckets of the
+product key; each micro-batch reads the buckets of its products, finds its price changes
+against that state and within the batch, appends the alerts as the batch's
 version of the alert sink (written once, so a replayed batch emits nothing twice) and
-publishes the updated state.
+publishes the rewritten buckets as the state's next version.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.operators.windows import prefix_value
-from vitrina.sources.storage import VersionedTable
+from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
 from vitrina.streaming.common import batch_max_seq, fresh_rows, previous, read_offer_stream, run_batches
 
 # An alert fires when the new price is at most this share of the previous one.
@@ -30,8 +31,10 @@ def priced_rows(rows: DataFrame) -> DataFrame:
 
 def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
                             share: float = DROP_SHARE, files_per_batch: int = 1,
-                            until_done: bool = True):
-    state = VersionedTable(spark, f"{out_root}/last_price")
+                            until_done: bool = True, n_buckets: int = MIN_BUCKETS):
+    """Start the alert stream. The last-price state is kept in ``n_buckets`` hash buckets of
+    the product key; a micro-batch reads and rewrites only the buckets of its products."""
+    state = BucketedTable(spark, f"{out_root}/last_price", fo.KEY, n_buckets)
     alerts = VersionedTable(spark, f"{out_root}/alerts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +45,8 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
         high = -1 if prev is None else int(state.info(prev)["max_seq"])
         rows = priced_rows(fresh_rows(batch, high)).cache()
         new_high = batch_max_seq(fresh_rows(batch, high), high)
-        before = None if prev is None else state.read(prev)
+        touched = sorted(rows.agg(F.collect_set(state.bucket())).first()[0])
+        before = None if prev is None else state.read(prev, touched)
         both = rows.withColumn("is_new", F.lit(True))
         if before is not None:
             both = both.unionByName(before.withColumn("is_new", F.lit(False)))
@@ -55,7 +59,7 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
                                       F.col("price").alias("new_price")), version)
         last = both.groupBy(*fo.KEY).agg(F.max(F.struct("seq", "price")).alias("l")).select(
             *fo.KEY, "l.seq", "l.price")
-        state.publish(last, version, meta={"max_seq": new_high})
+        state.publish_buckets(last, version, prev, meta={"max_seq": new_high})
         rows.unpersist()
 
     return run_batches(read_offer_stream(spark, landing, files_per_batch),
