@@ -129,3 +129,29 @@ def test_keyword_sets_match_literally(spark):
     assert got == {1: True, 2: False, 3: True, 4: True, 5: True, 6: False, 7: None}
     every = df.select(ru._any_hit(F.col("t"), ["zz", ""]).alias("hit")).collect()
     assert all(r["hit"] for r in every)
+
+
+def test_kept_pages_equal_status_kept(spark, data_dir):
+    import os
+
+    from vitrina.plans import pages as pg
+    from vitrina.sources.tables import read_table
+
+    for folder in ("odd", "sf0.01"):
+        p = read_table(spark, os.path.join(data_dir, folder), "listing_pages")
+        kept = {r[0] for r in pg.with_status(p).where("status = 'kept'").select("page_id").collect()}
+        assert {r[0] for r in pg.kept_pages(p).select("page_id").collect()} == kept
+
+
+def test_kept_pages_takes_newest_good_copy(spark):
+    good = "<html><body>ok</body></html>"
+    rows = [(1, good, T), (2, good, T.replace(hour=11)), (3, "<html>cut", T.replace(hour=12)), (4, "  ", T)]
+    p = spark.createDataFrame(
+        [(pid, 10, 5, "Norte", "https://s.example/c", "celulares", 1, ts, h) for pid, h, ts in rows],
+        "page_id long, seed_id long, run_id long, store string, url string, origin_category string, "
+        "page_no int, scraped_at timestamp_ntz, html string",
+    )
+    from vitrina.plans import pages as pg
+
+    # page 3 is newer but cut short, so the newest good copy is page 2
+    assert [r[0] for r in pg.kept_pages(p).select("page_id").collect()] == [2]

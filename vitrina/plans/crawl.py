@@ -159,7 +159,7 @@ def pages_to_offers(spark: SparkSession, tables: str, kept_only: bool = False) -
     """Cut every saved page into cards and clean each card into one offer row."""
     p = spread(read_table(spark, tables, "listing_pages").where(F.col("html").isNotNull()))
     if kept_only:
-        p = pg.with_status(p).where(F.col("status") == "kept").drop("status")
+        p = pg.kept_pages(p)
     seeds = pg.seeds(spark, tables).select("seed_id", F.col("origin_category").alias("seed_origin"))
     p = p.join(seeds, "seed_id", "left").withColumn(
         "origin_category", F.coalesce(F.col("origin_category"), F.col("seed_origin"))

@@ -45,6 +45,27 @@ def with_status(p: DataFrame) -> DataFrame:
     ).drop("__bad")
 
 
+# Most superseded page copies dropped through a broadcast anti join; beyond it, a shuffle join.
+MAX_BROADCAST_SUPERSEDED = 1_000_000
+
+
+def kept_pages(p: DataFrame) -> DataFrame:
+    """The good pages of ``p`` that ``with_status`` keeps, without shuffling page html.
+
+    Bad pages fail a per-row test. Which good copy of a crawled page is newest is decided on
+    a narrow projection (key, time, id); the ids of superseded copies are then dropped by an
+    anti join that is broadcast when their count is within ``MAX_BROADCAST_SUPERSEDED`` and
+    shuffled otherwise. The html column is scanned twice instead of being shuffled once.
+    """
+    good = p.where(~is_bad(F.col("html")))
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("scraped_at").desc(), F.col("page_id").desc())
+    superseded = good.select("page_id", *PAGE_KEY, "scraped_at") \
+        .withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") > 1).select("page_id")
+    n = superseded.count()
+    drop = F.broadcast(superseded) if n <= MAX_BROADCAST_SUPERSEDED else superseded
+    return good.join(drop, "page_id", "left_anti")
+
+
 def page_ingest_validate(spark: SparkSession, tables: str) -> DataFrame:
     """Load pages with the fixed schema, quarantine bad pages, keep one good copy per page.
 
