@@ -155,3 +155,14 @@ def test_kept_pages_takes_newest_good_copy(spark):
 
     # page 3 is newer but cut short, so the newest good copy is page 2
     assert [r[0] for r in pg.kept_pages(p).select("page_id").collect()] == [2]
+
+
+def test_page_cleaning_has_no_keyed_shuffle(spark, data_dir):
+    import os
+
+    plan = crawl.pages_to_offers(spark, os.path.join(data_dir, "sf0.01")) \
+        ._jdf.queryExecution().executedPlan().toString()
+    # cards are cut and cleaned where their page was read: only the seed table is broadcast
+    # and a small scan is spread round-robin; no exchange is keyed and no window sorts cards
+    assert "hashpartitioning" not in plan
+    assert "Window" not in plan and "SortMergeJoin" not in plan
