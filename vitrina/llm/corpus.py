@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.sources.storage import run_folder
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Runs of anything but ASCII white space.
@@ -50,3 +52,11 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left"
     for k in keys:
         cond = cond & left[k].eqNullSafe(renamed[f"__{k}"])
     return left.join(renamed, cond, how).drop(*[f"__{k}" for k in keys])
+
+
+def saved(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a fresh folder in the cluster's shared storage, and read from there."""
+    spark = rows.sparkSession
+    path = run_folder(spark, job)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

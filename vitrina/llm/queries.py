@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (
-    block_naming, decontaminate, language_id, quality_rank, toxicity_grammar,
+    block_naming, decontaminate, language_id, quality_rank, shingle_join, toxicity_grammar,
 )
 from vitrina.llm.corpus import remainder
 from vitrina.sources.tables import read_table
@@ -48,3 +48,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(part != 2))
     told = docs.select("doc_id", (part == 2).alias("held_out"), language_id.identify(F.col("text"), model).alias("told"))
     return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), F.col("told.score").alias("score"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of one another, by shared word shingles."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents")).drop("print")
