@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (
-    block_naming, decontaminate, language_id, quality_rank, shingle_join, toxicity_grammar,
+    block_naming, chunk_bpe, decontaminate, language_id, quality_rank, repeat_removal, shingle_join,
+    toxicity_grammar,
 )
 from vitrina.llm.corpus import remainder
 from vitrina.sources.tables import read_table
@@ -53,3 +54,16 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of one another, by shared word shingles."""
     return shingle_join.similar_groups(read_table(spark, folder, "documents")).drop("print")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, and what is left."""
+    return repeat_removal.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the ids and the decoded text of each document."""
+    coded = chunk_bpe.encode(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_table(spark, folder, "documents").select("doc_id", coded.alias("t")).select(
+        "doc_id", "t.n_tokens", F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
