@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (
-    block_naming, chunk_bpe, decontaminate, language_id, quality_rank, repeat_removal, shingle_join,
+    block_naming, chunk_bpe, decontaminate, interpolated_lm, language_id, quality_rank, repeat_removal, shingle_join,
     toxicity_grammar,
 )
 from vitrina.llm.corpus import remainder
@@ -67,3 +67,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     coded = chunk_bpe.encode(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return read_table(spark, folder, "documents").select("doc_id", coded.alias("t")).select(
         "doc_id", "t.n_tokens", F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document, learned from rows outside the held-out seventh."""
+    docs, part = read_table(spark, folder, "documents"), remainder(F.col("doc_id"), 7)
+    model, table = interpolated_lm.train(docs.where(part != 2))
+    scored = interpolated_lm.score(docs, model, table)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
