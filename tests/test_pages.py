@@ -166,3 +166,10 @@ def test_page_cleaning_has_no_keyed_shuffle(spark, data_dir):
     # and a small scan is spread round-robin; no exchange is keyed and no window sorts cards
     assert "hashpartitioning" not in plan
     assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
+def test_seller_name_drops_the_prefix_and_falls_back(spark):
+    from vitrina.plans.pages import seller_name
+
+    shown = spark.createDataFrame([("Por Ana",), (" Por ",), ("Por",), ("Portal",), (None,)], "s string")
+    assert [r[0] for r in shown.select(seller_name(F.col("s"))).collect()] == ["Ana", "Llanos", "Llanos", "Portal", "Llanos"]

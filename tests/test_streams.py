@@ -89,9 +89,19 @@ def test_fold_stream_rewrites_only_touched_buckets(spark, run_dir):
     assert set(before) <= set(after)
     rest.coalesce(1).write.parquet(f"{landing}/file=00002")
     fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out", n_buckets=16)
-    # a later file applies only rows above the highest seq applied before it (arrival order)
-    high = one.agg(F.max("seq")).first()[0]
-    applied = first.unionByName(one).unionByName(rest.where(F.col("seq") > high))
-    expected = {tuple(r) for r in fo.fold(applied, s).collect()}
+    # rows count whatever the order of the files they arrive in
+    expected = {tuple(r) for r in fo.fold(o, s).collect()}
     got = {tuple(r) for r in fold_stream.latest_snapshot(spark, f"{run_dir}/out").collect()}
     assert got == expected
+
+
+def test_fold_stream_takes_interleaved_and_repeated_files(spark, run_dir):
+    rows, state = make_case(29)
+    o, s = frames(spark, rows, state)
+    landing = f"{run_dir}/landing"
+    odd = o.where(F.col("seq") % 2 == 1)
+    for k, part in enumerate([odd, o.where(F.col("seq") % 2 == 0), odd]):
+        part.coalesce(1).write.parquet(f"{landing}/file={k:05d}")
+        fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out")
+    expected = {tuple(r) for r in fo.fold(o, s).collect()}
+    assert {tuple(r) for r in fold_stream.latest_snapshot(spark, f"{run_dir}/out").collect()} == expected

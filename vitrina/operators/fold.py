@@ -97,31 +97,51 @@ def _obs_rows(applied: DataFrame) -> DataFrame:
     return applied.select(*KEY, "seq", "cat", *cols)
 
 
-def fold(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """The snapshot after applying ``offers`` (raw scraped rows) to ``state``.
+def merged(rows: DataFrame) -> DataFrame:
+    """Rows per (key, category) brought together: greatest seq, and each field's last (seq, value).
 
-    ``state`` is either stored documents (``doc_id`` column; every field counts as assigned,
-    last_seq -1) or an earlier snapshot (``last_seq`` column).
+    Everything merges by maximum, so neither the order in which rows arrive nor a row that
+    arrives twice changes the result.
     """
+    return rows.groupBy(*KEY, "cat").agg(F.max("seq").alias("seq"), *[F.max(f).alias(f) for f in _VALUE_FIELDS])
+
+
+def state_history(state: DataFrame) -> DataFrame:
+    """Stored documents as a history that ``merged`` can add observations to."""
+    return merged(_state_rows(current_state(state)))
+
+
+def add_offers(history: DataFrame, offers: DataFrame) -> DataFrame:
+    """``history`` with the applicable ones of ``offers`` (raw scraped rows) merged in."""
     applied = keyed(offers).where(F.col("reject").isNull())
-    rows = _obs_rows(applied).unionByName(_state_rows(current_state(state)))
-    per_cat = rows.groupBy(*KEY, "cat").agg(
-        F.max("seq").alias("m"), *[F.max(f).alias(f) for f in _VALUE_FIELDS]
-    )
-    w = Window.partitionBy(*KEY).orderBy(F.col("m").desc())
-    ranked = per_cat.select(
-        "*", F.row_number().over(w).alias("rn"), F.lead("m").over(w).alias("other_m")
+    return merged(_obs_rows(applied).unionByName(history))
+
+
+def settled(history: DataFrame) -> DataFrame:
+    """The snapshot that a history comes to: each key's newest category and what was assigned since."""
+    w = Window.partitionBy(*KEY).orderBy(F.col("seq").desc())
+    ranked = history.select(
+        "*", F.row_number().over(w).alias("rn"), F.lead("seq").over(w).alias("other")
     ).where(F.col("rn") == 1)
-    cutoff = F.coalesce(F.col("other_m"), F.lit(-(1 << 62)))
+    cutoff = F.coalesce(F.col("other"), F.lit(-(1 << 62)))
     out = ranked.select(
         *KEY,
         F.col("cat").alias("categoria"),
         *[F.when(F.col(f)["s"] > cutoff, F.col(f)["v"]).alias(f) for f in _VALUE_FIELDS],
-        F.col("m").alias("last_seq"),
+        F.col("seq").alias("last_seq"),
     )
     return out.select(*SNAPSHOT_COLUMNS)
 
 
+def fold(offers: DataFrame, state: DataFrame) -> DataFrame:
+    """The snapshot after applying ``offers`` (raw scraped rows) to ``state``.
+
+    ``state`` is either stored documents (``doc_id`` column; every field counts as assigned,
+    last_seq -1) or an earlier snapshot (``last_seq`` column).
+    """
+    return settled(add_offers(_state_rows(current_state(state)), offers))
+
+
 def outcomes(offers: DataFrame, state: DataFrame, width: int = SEQ_BLOCK) -> DataFrame:
     """Per distinct seq: outcome, the key's category just before it and the one after.
 

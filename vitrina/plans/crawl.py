@@ -135,9 +135,7 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
         "Llanos": cl.whitelist_label(F.col("__ll_rule"), origin, ll_rules),
     }, F.col("__fm"))
 
-    seller = text.strip_ws(F.regexp_replace(text.strip_ws(F.get(F.col("seller_texts"), 0)), "^Por ", ""))
-    vendedor = F.when(store == "Llanos", F.when(F.coalesce(seller, F.lit("")) != "", seller)
-                      .otherwise(F.lit(pg.LLANOS_DEFAULT_SELLER)))
+    vendedor = F.when(store == "Llanos", pg.seller_name(F.get(F.col("seller_texts"), 0)))
     calif = F.when(store == "Sabana", money.rating_value(F.get(F.col("rating_texts"), 0)))
 
     present_base = _by_store(store, {s: F.array(*[F.lit(x) for x in v]) for s, v in PRESENT.items()})

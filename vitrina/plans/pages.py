@@ -525,12 +525,17 @@ def image_pick(spark: SparkSession, tables: str) -> DataFrame:
     return c.select("page_id", "pos", ca.pick_image(img_src, img_set, src_set, LLANOS_IMAGE_HOST).alias("image"))
 
 
+def seller_name(shown: Column) -> Column:
+    """The seller a card shows, without a leading 'Por '; the store itself when none is left."""
+    name = text.strip_ws(F.regexp_replace(F.concat(text.strip_ws(shown), F.lit(" ")), "^Por ", ""))
+    return F.when(name != "", name).otherwise(F.lit(LLANOS_DEFAULT_SELLER))
+
+
 def seller_default(spark: SparkSession, tables: str) -> DataFrame:
     """Seller of each marketplace card; the store itself when the card names none."""
     c = _llanos_cards(spark, tables)
     raw = F.regexp_extract(F.col("card"), '(?s)<b class="pod-seller"[^>]*>(.*?)</b>', 1)
-    name = text.strip_ws(F.regexp_replace(text.strip_ws(H.inner_text(raw)), "^Por ", ""))
-    return c.select("page_id", "pos", F.when(name != "", name).otherwise(F.lit(LLANOS_DEFAULT_SELLER)).alias("seller"))
+    return c.select("page_id", "pos", seller_name(H.inner_text(raw)).alias("seller"))
 
 
 def card_extraction(spark: SparkSession, tables: str) -> DataFrame:
@@ -577,5 +582,5 @@ SELECT page_id, pos, coalesce(CASE WHEN starts_with(src, 'http') AND contains(sr
 FROM s"""
 
 SELLER_DEFAULT_SQL = "WITH " + _LLANOS_CARDS_SQL + f""",
-s AS (SELECT page_id, pos, {q.trim_ws("regexp_replace(" + q.trim_ws(_decode_sql("regexp_replace(regexp_extract(card, '(?s)<b class=\"pod-seller\"[^>]*>(.*?)</b>', 1), '<[^>]*>', '', 'g')")) + ", '^Por ', '')")} AS name FROM c)
+s AS (SELECT page_id, pos, {q.trim_ws("regexp_replace(" + q.trim_ws(_decode_sql("regexp_replace(regexp_extract(card, '(?s)<b class=\"pod-seller\"[^>]*>(.*?)</b>', 1), '<[^>]*>', '', 'g')")) + " || ' ', '^Por ', '')")} AS name FROM c)
 SELECT page_id, pos, CASE WHEN name <> '' THEN name ELSE 'Llanos' END AS seller FROM s"""

@@ -1,4 +1,8 @@
-"""The keyed fold as a stream: each micro-batch of landed offers publishes a snapshot version."""
+"""The keyed fold as a stream: each micro-batch of landed offers publishes a version.
+
+What is kept is the fold's history per product and category. It merges by maximum, so rows
+count whatever the order of the files they arrive in, and re-delivered rows change nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,11 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import fold as fo
 from vitrina.sources.storage import BucketedTable, buckets_for
-from vitrina.streaming.common import fresh_rows, previous, read_offer_stream, run_batches
+from vitrina.streaming.common import previous, read_offer_stream, run_batches
 
 
 def snapshot_table(spark: SparkSession, out_root: str, n_buckets: int = 1) -> BucketedTable:
-    """The stream's snapshot; an existing table keeps the bucket count it was created with."""
+    """The stream's history; an existing table keeps the bucket count it was created with."""
     return BucketedTable(spark, f"{out_root}/snapshot", fo.KEY, n_buckets)
 
 
@@ -26,36 +30,26 @@ def start_fold_stream(
 ):
     """Fold landed offers into ``state`` one micro-batch at a time.
 
-    Version 0 is the stored state; version b+1 is the snapshot after micro-batch b. The
-    version's metadata keeps the highest seq applied, so re-delivered rows are skipped.
-    The snapshot is kept in hash buckets of the product key: a micro-batch reads and
+    Version 0 is the stored state; version b+1 is the history after micro-batch b. It is kept in hash buckets of the product key: a micro-batch reads and
     rewrites only the buckets its products fall in, so its cost follows the batch, not the
     size of the snapshot. Without ``n_buckets`` the count follows the size of the state
     the stream starts from (``storage.buckets_for``).
     """
     snaps = snapshot_table(spark, out_root)
     if not snaps.is_published(0):
-        start = fo.current_state(state)
+        start = fo.state_history(state)
         snaps.n_buckets = n_buckets or buckets_for(start.count())
-        snaps.publish_buckets(start, 0, None, meta={"max_seq": -1})
+        snaps.publish_buckets(start, 0, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if snaps.is_published(version):
             return
         prev = previous(snaps, version)
-        high = int(snaps.info(prev)["max_seq"])
-        rows = fresh_rows(batch, high).cache()
-        # one pass for the new high-water mark and the buckets the batch's products fall in
-        # (at most n_buckets numbers reach the driver)
-        seen = fo.keyed(rows).agg(
-            F.max("seq").alias("m"),
-            F.collect_set(F.when(F.col("reject").isNull(), snaps.bucket())).alias("b"),
-        ).first()
-        new_high = high if seen["m"] is None else max(high, int(seen["m"]))
-        touched = sorted(seen["b"])
-        snaps.publish_buckets(fo.fold(rows, snaps.read(prev, touched)), version, prev,
-                              meta={"max_seq": new_high})
+        rows = batch.cache()
+        # The buckets that the batch's products fall in: at most n_buckets numbers.
+        seen = fo.keyed(rows).where(F.col("reject").isNull()).agg(F.collect_set(snaps.bucket()).alias("b")).first()
+        snaps.publish_buckets(fo.add_offers(snaps.read(prev, sorted(seen["b"])), rows), version, prev)
         rows.unpersist()
 
     return run_batches(read_offer_stream(spark, landing, files_per_batch),
@@ -63,4 +57,4 @@ def start_fold_stream(
 
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
-    return snapshot_table(spark, out_root).read()
+    return fo.settled(snapshot_table(spark, out_root).read())
