@@ -173,3 +173,13 @@ def test_seller_name_drops_the_prefix_and_falls_back(spark):
 
     shown = spark.createDataFrame([("Por Ana",), (" Por ",), ("Por",), ("Portal",), (None,)], "s string")
     assert [r[0] for r in shown.select(seller_name(F.col("s"))).collect()] == ["Ana", "Llanos", "Llanos", "Portal", "Llanos"]
+
+
+def test_flag_precedence(spark):
+    from vitrina.plans.classify import resolve_flags
+
+    cases = {("audio", "computadores"): "audio", ("computadores", "pantallas"): "computadores",
+             ("audio", "pantallas"): "pantallas", ("audio", "computadores", "pantallas"): "computadores",
+             ("tablets", "computadores", "pantallas"): "tablets", ("audio",): "audio", (): "otros"}
+    flags = spark.createDataFrame([(list(k), v) for k, v in cases.items()], "flags array<string>, label string")
+    assert all(r[0] == r[1] for r in flags.select(resolve_flags(F.col("flags")), "label").collect())

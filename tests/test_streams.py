@@ -105,3 +105,17 @@ def test_fold_stream_takes_interleaved_and_repeated_files(spark, run_dir):
         fold_stream.start_fold_stream(spark, f"{landing}/file=*", s, f"{run_dir}/out")
     expected = {tuple(r) for r in fo.fold(o, s).collect()}
     assert {tuple(r) for r in fold_stream.latest_snapshot(spark, f"{run_dir}/out").collect()} == expected
+
+
+def test_daily_prices_count_interleaved_rows_once(spark, run_dir):
+    rows, state = make_case(31)
+    o, _ = frames(spark, rows, state)
+    landing = f"{run_dir}/landing"
+    odd = o.where(F.col("seq") % 2 == 1)
+    for k, part in enumerate([odd, o.where(F.col("seq") % 2 == 0), odd]):
+        part.coalesce(1).write.parquet(f"{landing}/file={k:05d}")
+    daily_price.start_daily_price_stream(spark, f"{landing}/file=*", f"{run_dir}/daily")
+    whole = daily_price.daily_partials(o.dropDuplicates(["seq"])).withColumn("last", F.col("last.p"))
+    expected = {tuple(r) for r in whole.collect()}
+    assert expected
+    assert {tuple(r) for r in daily_price.daily_prices(spark, f"{run_dir}/daily").collect()} == expected

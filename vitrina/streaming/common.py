@@ -26,6 +26,20 @@ def fresh_rows(batch: DataFrame, high_water: int) -> DataFrame:
     return batch.where(F.col("seq") > F.lit(high_water)).dropDuplicates(["seq"])
 
 
+def unseen_rows(batch: DataFrame, log: VersionedTable, version: int) -> DataFrame:
+    """Rows whose seq no version of ``log`` below ``version`` holds; copies in the batch collapse.
+
+    Only logged seqs in the batch's own range are read, so the cost follows the batch.
+    """
+    rows = batch.dropDuplicates(["seq"])
+    paths = [log.info(v)["path"] for v in log.versions() if v < version]
+    ends = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if not paths or ends["lo"] is None:
+        return rows
+    seen = batch.sparkSession.read.parquet(*paths).where(F.col("seq").between(ends["lo"], ends["hi"]))
+    return rows.join(seen, "seq", "left_anti")
+
+
 def batch_max_seq(df: DataFrame, default: int) -> int:
     r = df.agg(F.max("seq").alias("m")).first()
     return default if r["m"] is None else max(default, int(r["m"]))

@@ -1,8 +1,10 @@
 """Daily lowest, highest and last price per product, computed on offers read as a stream.
 
 State is the per-(product, day) aggregate table itself, kept in hash buckets of the day and
-merged with each micro-batch bucket by bucket, so rows that arrive days late still count. Days older than the newest day seen minus a grace
-period are appended once to a table of finished days.
+product, so no task holds a whole day. Each micro-batch is merged bucket by bucket, and a log
+of applied seqs tells re-delivered rows from late ones: every row counts once, whatever the
+order of the files. Days older than the newest day seen minus a grace period are appended
+once to a table of finished days.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import batch_max_seq, fresh_rows, previous, read_offer_stream, run_batches
+from vitrina.streaming.common import previous, read_offer_stream, run_batches, unseen_rows
 
 KEY = ["tienda", "product_id", "day"]
 COLUMNS = ["tienda", "product_id", "day", "min_price", "max_price", "last_price", "n_obs"]
@@ -46,10 +48,11 @@ def start_daily_price_stream(
 ):
     """Maintain the daily price table from landed offers; versions follow micro-batches.
 
-    The table is kept in ``n_buckets`` hash buckets of the day: a micro-batch, which mostly
-    holds recent days, reads and rewrites only the buckets of the days it contains.
+    The table is kept in ``n_buckets`` hash buckets of product and day: a micro-batch reads
+    and rewrites only the buckets its rows fall in.
     """
-    aggs = BucketedTable(spark, f"{out_root}/daily", ["day"], n_buckets)
+    aggs = BucketedTable(spark, f"{out_root}/daily", KEY, n_buckets)
+    applied = VersionedTable(spark, f"{out_root}/applied")
     finished = VersionedTable(spark, f"{out_root}/finished_days")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -57,21 +60,19 @@ def start_daily_price_stream(
         if aggs.is_published(version):
             return
         prev = previous(aggs, version)
-        info = aggs.info(prev) if prev is not None else {"max_seq": -1, "horizon": None}
-        high = int(info["max_seq"])
-        rows = fresh_rows(batch, high).cache()
-        new_high = batch_max_seq(rows, high)
+        info = aggs.info(prev) if prev is not None else {"horizon": None}
+        rows = unseen_rows(batch, applied, version).cache()
+        applied.publish(rows.select("seq"), version)
         part = daily_partials(rows)
-        days = rows.select(F.to_date("scraped_at").alias("day")).agg(
-            F.max("day").alias("d"), F.collect_set(aggs.bucket()).alias("b")).first()
-        newest = days["d"]
-        merged = part if prev is None else merge(aggs.read(prev, sorted(days["b"])), part)
+        newest = rows.agg(F.max(F.to_date("scraped_at"))).first()[0]
+        touched = part.agg(F.collect_set(aggs.bucket())).first()[0]
+        merged = part if prev is None else merge(aggs.read(prev, sorted(touched)), part)
         old_h = info.get("horizon")
         horizon = old_h
         if newest is not None:
             h = newest - datetime.timedelta(days=grace_days)
             horizon = str(h) if old_h is None or str(h) > old_h else old_h
-        aggs.publish_buckets(merged, version, prev, meta={"max_seq": new_high, "horizon": horizon})
+        aggs.publish_buckets(merged, version, prev, meta={"horizon": horizon})
         if horizon is not None and horizon != old_h:
             done = aggs.read(version).where(F.col("day") <= F.lit(horizon).cast("date"))
             if old_h is not None:
