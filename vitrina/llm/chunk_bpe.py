@@ -54,6 +54,8 @@ class ChunkCoder:
         # Words can be encoded alone when white space never shapes a token, and decoded alone
         # when decoding only joins tokens by spaces.
         probe = ["a", "b1", "é", "!?", "'s", "漢字", "7"]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.texts = {i: t for t, i in vocabulary.items()}
         self.apart = self.tokenizer.decoder is None and all(
             self._ids(f"{a} {b}") == self._ids(a) + self._ids(b) == self._ids(f"{a}\n\t {b} ") for a in probe for b in probe)
 
@@ -71,7 +73,8 @@ class ChunkCoder:
             new = list(set(words))
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = e.ids
-            self.pieces[w] = len(ids), " ".join(map(str, ids)), self.tokenizer.decode(ids, skip_special_tokens=False)
+            # Without a decoder, the text of tokens is their own texts joined by spaces.
+            self.pieces[w] = len(ids), " ".join(map(str, ids)), " ".join([self.texts[i] for i in ids])
 
     def _chunk(self, raw: bytes) -> Tokens:
         known = self.chunks.get(raw)
@@ -87,12 +90,17 @@ class ChunkCoder:
             self.chunks[raw] = known
         return known
 
-    def _agrees(self, left: bytes, right: bytes) -> bool:
-        """Whether the words on both sides of a cut give the same tokens together as apart."""
-        a = left[left.rfind(b" ") + 1:].decode("utf-8")
-        end = right.find(b" ", 1)
-        b = right[: end if end > 0 else len(right)].decode("utf-8")
-        return self._ids(a + b) == self._ids(a) + self._ids(b)
+    def _joints(self, parts: list[bytes]) -> list[bool]:
+        """For each cut, whether the words on both sides give the same tokens together as apart."""
+        sides = []
+        for left, right in zip(parts, parts[1:]):
+            end = right.find(b" ", 1)
+            sides.append([_SPACE.split(x.decode("utf-8")) for x in (left[left.rfind(b" ") + 1:], right[: end if end > 0 else len(right)])])
+        words = [w for pair in sides for side in pair for w in side if w]
+        if any(w not in self.pieces for w in words):
+            self._learn(words)
+        together = self.tokenizer.encode_batch_fast([" ".join(a + b) for a, b in sides], add_special_tokens=False)
+        return [" ".join(map(str, e.ids)) == _joined([self.pieces[w] for w in a + b if w])[1] for e, (a, b) in zip(together, sides)]
 
     def encode(self, text: str | None) -> Tokens:
         if not text:
@@ -104,13 +112,13 @@ class ChunkCoder:
         parts = [raw[a:b] for a, b in zip(at, at[1:])]
         done: list[Tokens] = []
         last = b""
-        for part in parts:
-            if done and not self._agrees(last, part):
-                last += part
-                done[-1] = self._whole(last.decode("utf-8"))
-            else:
+        for part, agrees in zip(parts, [True, *self._joints(parts)]):
+            if agrees:
                 done.append(self._chunk(part))
                 last = part
+            else:
+                last += part
+                done[-1] = self._whole(last.decode("utf-8"))
         return _joined(done)
 
 
