@@ -9,6 +9,7 @@ chunks are encoded again as one, until every joint agrees with the text as a who
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -139,6 +140,8 @@ def encode(text: Column, tokenizer_path: str, spacing: int = SPACING) -> Column:
 
     @F.pandas_udf(SCHEMA)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Spark runs a task per core; the tokenizer's own threads would only wait for one another.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = (hash(sent.value), spacing)
         if key not in _CODERS:  # kept by the worker for its next tasks
             _CODERS.clear()
