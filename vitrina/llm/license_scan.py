@@ -41,6 +41,9 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
 ]
+# Everyday words of the notices: no reason to look at a sentence closely.
+EVERYDAY = {"a", "and", "any", "by", "form", "free", "general", "into", "is", "of", "person", "public", "source", "terms", "the",
+            "this", "to", "under", "work"}
 # Terms are runs of ASCII letters, digits and dots, without a final dot.
 _TERM = r"[^a-z0-9.]+|\.+(?=[^a-z0-9]|$)"
 
@@ -58,10 +61,11 @@ def weigh(notices: list[tuple[str, str]]) -> dict[str, float]:
 def needed(notices: list[tuple[str, str]], idf: dict[str, float], least: float) -> list[str]:
     """Terms of which any sentence as close as ``least`` to a notice has at least one.
 
-    A notice's other terms are together too light to reach that cosine."""
+    A notice's other terms are together too light to reach that cosine. Everyday words
+    are left out first: they occur in most sentences."""
     keep: set[str] = set()
     for _, s in notices:
-        own = sorted(terms(s), key=lambda t: (idf[t], t))
+        own = sorted(terms(s), key=lambda t: (t not in EVERYDAY, idf[t], t))
         whole, light = sum(idf[t] ** 2 for t in own), 0.0
         for t in own:
             light += idf[t] ** 2
@@ -94,7 +98,9 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text",
     near = sentences.where(F.arrays_overlap("terms", anchors)).select("path", "terms", bind(
         F.col("terms"), lambda ts: F.sqrt(F.aggregate(ts, F.lit(0.0), lambda s, t: s + F.pow(
             F.coalesce(F.element_at(weights, t), F.lit(unknown)), F.lit(2))))).alias("norm"))
-    near = near.select("path", "norm", F.xxhash64("terms").alias("s"), F.explode("terms").alias("term")).distinct()
+    # Only terms of notices leave the row; a sentence's number keeps repeated ones apart.
+    near = near.withColumn("s", F.monotonically_increasing_id()).select(
+        "path", "norm", "s", F.explode(F.array_intersect("terms", F.map_keys(weights))).alias("term"))
     close = near.join(F.broadcast(known), "term").withColumn(
         "part", F.col("weight") * F.element_at(weights, F.col("term")) / F.col("norm"))
     cosines = close.groupBy("path", "s", "notice", "licence").agg(F.sum("part").alias("cosine")).where(F.col("cosine") >= least)
