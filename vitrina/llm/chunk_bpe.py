@@ -19,9 +19,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Spaces per cut, on average, and how many pieces and chunks a task remembers.
+# Spaces per cut, on average, and how many pieces and chunks a task remembers. Pieces are kept
+# in two halves; when the newer is full, the older goes, but for those used since.
 SPACING = 64
-PIECES, CHUNKS = 400_000, 20_000
+PIECES, CHUNKS = 500_000, 20_000
 _ROLL = 8
 _POWERS = np.array([31**k for k in range(_ROLL)], np.uint64)
 _SPACE = re.compile(r"[ \t\n\r\x0b\x0c]+")
@@ -51,6 +52,7 @@ class ChunkCoder:
         self.tokenizer.no_truncation()
         self.spacing = spacing
         self.pieces: dict[str, Tokens] = {}
+        self.older: dict[str, Tokens] = {}
         self.chunks: dict[bytes, Tokens] = {}
         # Words can be encoded alone when white space never shapes a token, and decoded alone
         # when decoding only joins tokens by spaces.
@@ -68,10 +70,14 @@ class ChunkCoder:
         return len(ids), " ".join(map(str, ids)), self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def _learn(self, words: list[str]) -> None:
-        new = list({w for w in words if w not in self.pieces})
-        if len(self.pieces) + len(new) > PIECES:
-            self.pieces.clear()
-            new = list(set(words))
+        if len(self.pieces) + len(words) > PIECES // 2:
+            self.older, self.pieces = self.pieces, {}
+        new = []
+        for w in {w for w in words if w not in self.pieces}:
+            if w in self.older:
+                self.pieces[w] = self.older[w]
+            else:
+                new.append(w)
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = e.ids
             # Without a decoder, the text of tokens is their own texts joined by spaces.
