@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 
 import pytest
 
@@ -62,3 +63,20 @@ def test_trailing_value(spark, how, whole_seconds):
         exp.append((k, seq, (min(frame) if how == "min" else max(frame)) if frame else None))
     got = sorted((r["k"], r["seq"], r["p"]) for r in res)
     assert got == sorted(exp)
+
+
+def test_trailing_value_runs_only_growing_frames(spark, capsys):
+    """A frame with a moving start, or one open to the end, costs the square of a hot block."""
+    df = spark.createDataFrame(rows(5, 20), "k string, seq long, ts timestamp_ntz, v long")
+    trailing_value(df, ["k"], "ts", "v", "p", 7 * 86400).explain("formatted")
+    frames = re.findall(r"specifiedwindowframe\((.*?)\)", capsys.readouterr().out)
+    assert frames and all("unboundedpreceding" in f for f in frames)
+
+
+@pytest.mark.parametrize("horizon", [3600, 7200, 10800])
+def test_trailing_value_over_few_blocks(spark, horizon):
+    data = [("a", T0 + datetime.timedelta(minutes=7 * i), (i * 7) % 11) for i in range(80)]
+    df = spark.createDataFrame(data, "k string, ts timestamp_ntz, v long")
+    got = {r["ts"]: r["p"] for r in trailing_value(df, ["k"], "ts", "v", "p", horizon, block_seconds=3600).collect()}
+    span = datetime.timedelta(seconds=horizon)
+    assert got == {t: min((v for _, u, v in data if t - span <= u < t), default=None) for _, t, _ in data}

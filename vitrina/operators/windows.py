@@ -78,6 +78,28 @@ def _ticks(c: Column, unit_micros: int) -> Column:
     return micros if unit_micros == 1 else F.floor(micros / F.lit(unit_micros)).cast("long")
 
 
+def _ends(df: DataFrame, keys: list[str], pos: str, value: str, out: str, width: int, span: int, how: str) -> DataFrame:
+    """Add ``out`` = min or max of ``value`` over both cut ends of the frame [pos - span, pos).
+
+    With ranges of ``pos`` of the given width, and ``span`` a whole number of them, the frame
+    is the tail of one range, whole ranges, and the head of the row's own. Rows of the tail's
+    range are copied into the row's partition, moved by ``span``. Both ends are then running
+    aggregates, one in each direction, so the cost of a range is linear in its rows.
+    """
+    agg, combine = (F.min, F.least) if how == "min" else (F.max, F.greatest)
+    rows = df.withColumn("__v", F.col(value)).withColumn("__own", F.lit(True))
+    moved = df.select(*keys, (F.col(pos) + F.lit(span)).alias(pos), F.col(value).alias("__v"), F.lit(False).alias("__own"))
+    both = rows.unionByName(moved, allowMissingColumns=True).withColumn(
+        "__range", F.floor(F.col(pos) / F.lit(width)).cast("long"))
+    w = Window.partitionBy(*keys, "__range")
+    head = agg(F.when(F.col("__own"), F.col("__v"))).over(
+        w.orderBy(F.col(pos)).rangeBetween(Window.unboundedPreceding, -1))
+    tail = agg(F.when(~F.col("__own"), F.col("__v"))).over(
+        w.orderBy(F.col(pos).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn("__head", head).withColumn("__tail", tail).where(F.col("__own")).withColumn(
+        out, combine(F.col("__head"), F.col("__tail"))).drop("__own", "__v", "__range", "__head", "__tail")
+
+
 def trailing_value(
     df: DataFrame,
     keys: list[str],
@@ -94,55 +116,24 @@ def trailing_value(
 
     With ``whole_seconds`` false times compare to the microsecond.
     The horizon must be a whole number K of blocks. For a row in block b the frame is the
-    tail of block b-K, the whole blocks b-K+1 .. b-1 and the head of block b. Rows of block
-    b-K are copied into partition (key, b) shifted by the horizon, so both partial blocks are
-    range frames inside one (key, block) partition; whole blocks come from a per-block
-    aggregate windowed per key.
+    tail of block b-K, the whole blocks b-K+1 .. b-1 and the head of block b. The two ends
+    come from the rows of those blocks. The whole blocks are a trailing frame over one row
+    per block, cut in the same way into ranges of K-1 blocks, which leaves only ends.
     """
     if horizon_seconds % block_seconds:
         raise ValueError("horizon must be a whole number of blocks")
     k = horizon_seconds // block_seconds
     unit = 1_000_000 if whole_seconds else 1
     per_second = 1 if whole_seconds else 1_000_000
-    horizon = horizon_seconds * per_second
     block = block_seconds * per_second
-    agg = F.min if how == "min" else F.max
-    combine = F.least if how == "min" else F.greatest
+    agg, combine = (F.min, F.least) if how == "min" else (F.max, F.greatest)
 
     base = df.withColumn("__t", _ticks(F.col(ts), unit))
-    base = base.withColumn(_BLOCK, F.floor(F.col("__t") / F.lit(block)).cast("long"))
-    own = base.withColumn("__v", F.col(value)).withColumn("__own", F.lit(True))
-    ctx = base.select(
-        *keys,
-        (F.col("__t") + F.lit(horizon)).alias("__t"),
-        (F.col(_BLOCK) + F.lit(k)).alias(_BLOCK),
-        F.col(value).alias("__v"),
-        F.lit(False).alias("__own"),
-    )
-    part = keys + [_BLOCK]
-    w = Window.partitionBy(*part).orderBy(F.col("__t"))
-    head = agg(F.when(F.col("__own"), F.col("__v"))).over(
-        w.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    tail = agg(F.when(~F.col("__own"), F.col("__v"))).over(
-        w.rangeBetween(0, Window.unboundedFollowing)
-    )
-    edges = (
-        own.unionByName(ctx, allowMissingColumns=True)
-        .withColumn("__edge", combine(head, tail))
-        .where(F.col("__own"))
-        .drop("__own", "__v")
-    )
-
-    blocks = base.groupBy(*part).agg(agg(F.col(value)).alias("__bv"))
-    if k > 1:
-        wb = Window.partitionBy(*keys).orderBy(F.col(_BLOCK)).rangeBetween(-(k - 1), -1)
-        mid = agg("__bv").over(wb)
-    else:
-        mid = F.lit(None).cast(base.schema[value].dataType)
-    blocks = blocks.select(*part, mid.alias("__mid"))
-
-    j = edges.join(blocks, on=part, how="left")
-    return j.withColumn(out, combine(F.col("__edge"), F.col("__mid"))).drop(
-        "__t", _BLOCK, "__edge", "__mid"
-    )
+    ends = _ends(base, keys, "__t", value, "__edge", block, horizon_seconds * per_second, how)
+    number = F.floor(F.col("__t") / F.lit(block)).cast("long")
+    if k == 1:
+        return ends.withColumn(out, F.col("__edge")).drop("__t", "__edge")
+    blocks = base.groupBy(*keys, number.alias(_BLOCK)).agg(agg(F.col(value)).alias("__bv"))
+    blocks = _ends(blocks, keys, _BLOCK, "__bv", "__mid", k - 1, k - 1, how).drop("__bv")
+    j = ends.withColumn(_BLOCK, number).join(blocks, on=[*keys, _BLOCK], how="left")
+    return j.withColumn(out, combine(F.col("__edge"), F.col("__mid"))).drop("__t", _BLOCK, "__edge", "__mid")
