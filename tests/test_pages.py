@@ -2,6 +2,7 @@
 
 import datetime
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrina.operators import cards as ca
@@ -131,7 +132,7 @@ def test_keyword_sets_match_literally(spark):
     assert all(r["hit"] for r in every)
 
 
-def test_kept_pages_equal_status_kept(spark, data_dir):
+def test_page_status_equals_a_window_over_whole_rows(spark, data_dir):
     import os
 
     from vitrina.plans import pages as pg
@@ -139,8 +140,16 @@ def test_kept_pages_equal_status_kept(spark, data_dir):
 
     for folder in ("odd", "sf0.01"):
         p = read_table(spark, os.path.join(data_dir, folder), "listing_pages")
-        kept = {r[0] for r in pg.with_status(p).where("status = 'kept'").select("page_id").collect()}
+        w = Window.partitionBy(*pg.PAGE_KEY, "bad").orderBy(F.desc("scraped_at"), F.desc("page_id"))
+        ranked = p.withColumn("bad", pg.is_bad(F.col("html"))).withColumn("n", F.row_number().over(w))
+        expected = {r["page_id"]: "bad" if r["bad"] else "kept" if r["n"] == 1 else "superseded"
+                    for r in ranked.select("page_id", "bad", "n").collect()}
+        assert len(expected) > 0
+        found = pg.pages_by_status(p)
+        assert {r["page_id"]: r["status"] for r in found.select("page_id", "status").collect()} == expected
+        kept = {k for k, v in expected.items() if v == "kept"}
         assert {r[0] for r in pg.kept_pages(p).select("page_id").collect()} == kept
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_kept_pages_takes_newest_good_copy(spark):
@@ -178,8 +187,27 @@ def test_seller_name_drops_the_prefix_and_falls_back(spark):
 def test_flag_precedence(spark):
     from vitrina.plans.classify import resolve_flags
 
-    cases = {("audio", "computadores"): "audio", ("computadores", "pantallas"): "computadores",
-             ("audio", "pantallas"): "pantallas", ("audio", "computadores", "pantallas"): "computadores",
-             ("tablets", "computadores", "pantallas"): "tablets", ("audio",): "audio", (): "otros"}
-    flags = spark.createDataFrame([(list(k), v) for k, v in cases.items()], "flags array<string>, label string")
-    assert all(r[0] == r[1] for r in flags.select(resolve_flags(F.col("flags")), "label").collect())
+    cases = [(["audio", "computadores"], " x ", "audio"), (["computadores", "pantallas"], " x ", "computadores"),
+             (["audio", "pantallas"], " x ", "pantallas"), (["audio", "computadores", "pantallas"], " x ", "computadores"),
+             (["tablets", "computadores", "pantallas"], " x ", "tablets"), (["audio"], " x ", "audio"), ([], " x ", "otros"),
+             (["audio", "otros"], " reloj con audifonos ", "audio"), (["audio", "otros"], " funda audifonos ", "otros"),
+             (["celulares", "otros"], " x ", "celulares"), (["otros", "pantallas"], " x ", "pantallas")]
+    flags = spark.createDataFrame(cases, "flags array<string>, t string, label string")
+    assert all(r[0] == r[1] for r in flags.select(resolve_flags(F.col("flags"), F.col("t")), "label").collect())
+
+
+def test_flags_by_keyword_compound_prefix_and_veto(spark):
+    from vitrina.plans.classify import category_flags, flag_rules
+
+    def rule(pack, kind, label, keyword, origin=None):
+        return {"pack": pack, "kind": kind, "label": label, "keyword": keyword, "origin": origin}
+
+    rules = flag_rules([rule("first_match", "any", "celulares", "celular"), rule("first_match", "any", "otros", ""),
+                        rule("llanos", "any", "otros", "cable"), rule("llanos", "any", "audio", "radio"),
+                        rule("sabana", "none", "otros", "forro", "celulares")])
+    cases = {"celular azul": ["celulares"], "forro celular": [], "cable celular": ["celulares", "otros"],
+             "televisor oled 55": ["pantallas"], "oled 55": [], "aio 24": ["computadores"], "soporte aio 24": [],
+             "radio": [], "": []}
+    names = spark.createDataFrame([(f" {n} ", n) for n in cases], "t string, n string")
+    got = {r["n"]: r["flags"] for r in names.select("n", category_flags(F.col("t"), *rules).alias("flags")).collect()}
+    assert got == cases

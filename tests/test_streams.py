@@ -119,3 +119,31 @@ def test_daily_prices_count_interleaved_rows_once(spark, run_dir):
     expected = {tuple(r) for r in whole.collect()}
     assert expected
     assert {tuple(r) for r in daily_price.daily_prices(spark, f"{run_dir}/daily").collect()} == expected
+
+
+def test_price_drops_keep_late_rows_and_ignore_repeats(spark, run_dir):
+    """Late means later than a newer price of the same product; other products don't matter."""
+    rows, _ = make_case(12)
+    for i, r in enumerate(rows):
+        r["precio"] = f"{(i * 5 % 7 + 1) * 1000} COP"
+    o, _ = frames(spark, rows, [])
+    o = o.dropDuplicates(["seq"]).cache()
+    parts = [o.where(F.col("seq") % 2 == 1), o.where(F.col("seq") % 2 == 0)]
+    for k, part in enumerate([*parts, parts[0]]):
+        part.coalesce(1).write.parquet(f"{run_dir}/landing/file={k:05d}")
+    price_drops.start_price_drop_stream(spark, f"{run_dir}/landing/file=*", f"{run_dir}/drops")
+    last, alerts, late = {}, set(), set()
+    for part in parts:
+        before = dict(last)
+        for r in sorted(price_drops.priced_rows(part).collect(), key=lambda r: r["seq"]):
+            key = (r["tienda"], r["product_id"])
+            if key in before and r["seq"] < before[key][0]:
+                late.add((*key, r["seq"], r["price"]))
+                continue
+            if key in last and r["price"] <= 0.9 * last[key][1]:
+                alerts.add((r["seq"], *key, last[key][1], r["price"]))
+            last[key] = (r["seq"], r["price"])
+    assert alerts and late
+    found = [tuple(r) for r in price_drops.emitted_alerts(spark, f"{run_dir}/drops").collect()]
+    assert len(found) == len(alerts) and set(found) == alerts
+    assert {tuple(r) for r in price_drops.late_prices(spark, f"{run_dir}/drops").collect()} == late

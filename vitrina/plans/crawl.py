@@ -121,7 +121,7 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
     d = d.withColumn("__fm", ru.first_match(padded, fm_rules)) \
         .withColumn("__ll_rule", F.when(store == "Llanos", cl.whitelist_rule_label(padded, origin, ll_rules))) \
         .withColumn("__flags", F.when(store == "Sabana", cl.category_flags(
-            F.col("__spaced"), fm_rules, [r for r in sab_rules if r["kind"] == "none"])))
+            F.col("__spaced"), *cl.flag_rules(rule_rows))))
     sab_excl = ru._any_hit(folded, [r["keyword"] or "" for r in sab_rules
                                     if r["label"] == "excluir" and r["kind"] == "any"])
     tag = F.get(F.col("brand_texts"), 0)
@@ -129,7 +129,7 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
     marca = F.when(store.isin(*DIRECT_BRAND), cl.direct_fallback(store, tag, upper, bp)["brand"]) \
         .otherwise(cl.dictionary_brand(store, upper, bp))
     categoria = _by_store(store, {
-        "Sabana": F.when(sab_excl, F.lit("excluir")).otherwise(cl.resolve_flags(F.col("__flags"))),
+        "Sabana": F.when(sab_excl, F.lit("excluir")).otherwise(cl.resolve_flags(F.col("__flags"), F.col("__spaced"))),
         "Pacifico": F.when(origin != "", origin).otherwise(F.col("__fm")),
         "Caribe": cl.by_origin(padded, origin, [r for r in rule_rows if r["pack"] == "caribe"]),
         "Llanos": cl.whitelist_label(F.col("__ll_rule"), origin, ll_rules),

@@ -33,51 +33,47 @@ def is_bad(html: Column) -> Column:
     return html.isNull() | blank | ~F.lower(html).contains("</html>")
 
 
-def with_status(p: DataFrame) -> DataFrame:
-    """Pages with status 'kept', 'superseded' or 'bad'; one good copy per page is kept."""
-    bad = is_bad(F.col("html"))
-    w = Window.partitionBy(*PAGE_KEY, "__bad").orderBy(F.col("scraped_at").desc(), F.col("page_id").desc())
-    return p.withColumn("__bad", bad).withColumn(
-        "status",
-        F.when(F.col("__bad"), F.lit("bad"))
-        .when(F.row_number().over(w) == 1, F.lit("kept"))
-        .otherwise(F.lit("superseded")),
-    ).drop("__bad")
-
-
 # Most superseded page copies dropped through a broadcast anti join; beyond it, a shuffle join.
 MAX_BROADCAST_SUPERSEDED = 1_000_000
 
 
-def kept_pages(p: DataFrame) -> DataFrame:
-    """The good pages of ``p`` that ``with_status`` keeps, without shuffling page html.
+def superseded_copies(p: DataFrame) -> DataFrame:
+    """``page_id`` of every good page of which ``p`` holds a newer good copy.
 
-    Bad pages fail a per-row test. Which good copy of a crawled page is newest is decided on
-    a narrow projection (key, time, id); the ids of superseded copies are then dropped by an
-    anti join that is broadcast when their count is within ``MAX_BROADCAST_SUPERSEDED`` and
-    shuffled otherwise. The html column is scanned twice instead of being shuffled once.
+    Copies are ranked on a narrow projection (key, time, id), so page html is never shuffled.
+    The ids are written once, and broadcast when they are at most ``MAX_BROADCAST_SUPERSEDED``.
     """
-    good = p.where(~is_bad(F.col("html")))
+    spark = p.sparkSession
+    narrow = p.select("page_id", *PAGE_KEY, "scraped_at", is_bad(F.col("html")).alias("__bad")).where(~F.col("__bad"))
     w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("scraped_at").desc(), F.col("page_id").desc())
-    superseded = good.select("page_id", *PAGE_KEY, "scraped_at") \
-        .withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") > 1).select("page_id")
-    n = superseded.count()
-    drop = F.broadcast(superseded) if n <= MAX_BROADCAST_SUPERSEDED else superseded
-    return good.join(drop, "page_id", "left_anti")
+    out = run_folder(spark, "superseded_pages")
+    narrow.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") > 1).select("page_id") \
+        .write.mode("errorifexists").parquet(out)
+    ids = spark.read.schema("page_id bigint").parquet(out)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_SUPERSEDED else ids
+
+
+def kept_pages(p: DataFrame) -> DataFrame:
+    """The newest good copy of each crawled page in ``p``."""
+    return p.where(~is_bad(F.col("html"))).join(superseded_copies(p), "page_id", "left_anti")
+
+
+def pages_by_status(p: DataFrame) -> DataFrame:
+    """``p`` with status 'kept', 'superseded' or 'bad', joined by id to the superseded copies."""
+    old = superseded_copies(p).withColumn("__old", F.lit(True))
+    status = F.when(is_bad(F.col("html")), F.lit("bad")).when(F.col("__old"), F.lit("superseded")).otherwise(F.lit("kept"))
+    return p.join(old, "page_id", "left").withColumn("status", status).drop("__old")
 
 
 def page_ingest_validate(spark: SparkSession, tables: str) -> DataFrame:
     """Load pages with the fixed schema, quarantine bad pages, keep one good copy per page.
 
-    Writes ``kept`` and ``quarantine`` tables under the run folder.
+    Each page is written once, under the run folder: ``status=kept`` holds the kept pages,
+    ``status=bad`` is the quarantine.
     """
-    out = run_folder(spark, "page_ingest_validate")
-    st = with_status(pages(spark, tables))
-    st.write.mode("errorifexists").partitionBy("status").parquet(f"{out}/pages")
-    back = spark.read.parquet(f"{out}/pages")
-    back.where(F.col("status") == "kept").drop("status").write.mode("errorifexists").parquet(f"{out}/kept")
-    back.where(F.col("status") == "bad").drop("status").write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return back.select("page_id", "run_id", "seed_id", "page_no", "status")
+    out = f"{run_folder(spark, 'page_ingest_validate')}/pages"
+    pages_by_status(pages(spark, tables)).write.mode("errorifexists").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select("page_id", "run_id", "seed_id", "page_no", "status")
 
 
 def _bad_sql(h: str = "html") -> str:
@@ -409,11 +405,6 @@ SELECT page_id, ord::INTEGER AS ord, CASE WHEN starts_with(w1, '<bdi') THEN a1 E
 FROM e"""
 
 
-def _store_cards(spark: SparkSession, tables: str, store: str) -> DataFrame:
-    p = pages(spark, tables).where(F.col("store") == store)
-    return ca.explode_cards(p)
-
-
 def price_set_resolve(spark: SparkSession, tables: str) -> DataFrame:
     """List price and promotion of each card of the store with price sets."""
     p = pages(spark, tables).where((F.col("store") == "Sabana") & F.col("html").isNotNull())

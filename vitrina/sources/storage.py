@@ -10,7 +10,6 @@ counts as published only once its commit marker exists.
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import uuid
 
@@ -45,14 +44,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/vitrina/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -175,12 +166,6 @@ def _read_buckets(spark: SparkSession, info: dict, buckets: list[int] | None) ->
     return spark.read.schema(schema).parquet(*paths)
 
 
-def local_path(path: str) -> str | None:
-    """Plain file-system path of ``path`` when it lives on the local file system."""
-    p = _local(path)
-    return p if p is not None and os.path.isabs(p) else None
-
-
 # Hash buckets of a keyed table, the unit a micro-batch rewrites: at least MIN_BUCKETS, and
 # about ROWS_PER_BUCKET rows each at the size the table starts with.
 MIN_BUCKETS = 16

@@ -21,11 +21,6 @@ def read_offer_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def fresh_rows(batch: DataFrame, high_water: int) -> DataFrame:
-    """Rows not applied before: copies inside the batch collapse, older seqs are dropped."""
-    return batch.where(F.col("seq") > F.lit(high_water)).dropDuplicates(["seq"])
-
-
 def unseen_rows(batch: DataFrame, log: VersionedTable, version: int) -> DataFrame:
     """Rows whose seq no version of ``log`` below ``version`` holds; copies in the batch collapse.
 
@@ -40,11 +35,6 @@ def unseen_rows(batch: DataFrame, log: VersionedTable, version: int) -> DataFram
     return rows.join(seen, "seq", "left_anti")
 
 
-def batch_max_seq(df: DataFrame, default: int) -> int:
-    r = df.agg(F.max("seq").alias("m")).first()
-    return default if r["m"] is None else max(default, int(r["m"]))
-
-
 def run_batches(
     stream: DataFrame,
     checkpoint: str,

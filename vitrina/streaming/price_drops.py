@@ -1,5 +1,8 @@
 """Streaming alerts for price drops of at least a given share against the previous price.
 
+A row that arrives after a later price of its product can't change alerts already sent; it is
+kept in a table of late rows. Rows of other products, and files in any order, don't matter.
+
 State is one row per product with its last priced observation, in hash buckets of the
 product key; each micro-batch reads the buckets of its products, finds its price changes
 against that state and within the batch, appends the alerts as the batch's
@@ -16,7 +19,7 @@ from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.operators.windows import prefix_value
 from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import batch_max_seq, fresh_rows, previous, read_offer_stream, run_batches
+from vitrina.streaming.common import previous, read_offer_stream, run_batches, unseen_rows
 
 # An alert fires when the new price is at most this share of the previous one.
 DROP_SHARE = 0.9
@@ -36,20 +39,26 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
     the product key; a micro-batch reads and rewrites only the buckets of its products."""
     state = BucketedTable(spark, f"{out_root}/last_price", fo.KEY, n_buckets)
     alerts = VersionedTable(spark, f"{out_root}/alerts")
+    applied = VersionedTable(spark, f"{out_root}/applied")
+    late = VersionedTable(spark, f"{out_root}/late")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if state.is_published(version):
             return
         prev = previous(state, version)
-        high = -1 if prev is None else int(state.info(prev)["max_seq"])
-        rows = priced_rows(fresh_rows(batch, high)).cache()
-        new_high = batch_max_seq(fresh_rows(batch, high), high)
+        unseen = unseen_rows(batch, applied, version).cache()
+        applied.publish(unseen.select("seq"), version)
+        rows = priced_rows(unseen)
         touched = sorted(rows.agg(F.collect_set(state.bucket())).first()[0])
-        before = None if prev is None else state.read(prev, touched)
         both = rows.withColumn("is_new", F.lit(True))
-        if before is not None:
-            both = both.unionByName(before.withColumn("is_new", F.lit(False)))
+        if prev is not None:
+            before = state.read(prev, touched)
+            rows = rows.join(before.select(*fo.KEY, F.col("seq").alias("last_seq")), fo.KEY, "left")
+            is_late = F.coalesce(F.col("seq") < F.col("last_seq"), F.lit(False))
+            late.publish(rows.where(is_late).drop("last_seq"), version)
+            both = rows.where(~is_late).drop("last_seq").withColumn("is_new", F.lit(True)).unionByName(
+                before.withColumn("is_new", F.lit(False)))
         w = prefix_value(both, fo.KEY, "seq", "price", "old_price", "last")
         hit = w.where(F.col("is_new") & F.col("old_price").isNotNull()
                       & (F.col("price") != F.col("old_price"))
@@ -59,17 +68,25 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
                                       F.col("price").alias("new_price")), version)
         last = both.groupBy(*fo.KEY).agg(F.max(F.struct("seq", "price")).alias("l")).select(
             *fo.KEY, "l.seq", "l.price")
-        state.publish_buckets(last, version, prev, meta={"max_seq": new_high})
-        rows.unpersist()
+        state.publish_buckets(last, version, prev)
+        unseen.unpersist()
 
     return run_batches(read_offer_stream(spark, landing, files_per_batch),
                        f"{out_root}/checkpoint", apply, until_done)
 
 
+def _all_versions(table: VersionedTable, schema: str) -> DataFrame:
+    paths = [table.info(v)["path"] for v in table.versions()]
+    return table.spark.read.schema(schema).parquet(*paths) if paths else table.spark.createDataFrame([], schema)
+
+
 def emitted_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """Every alert the stream has emitted."""
-    t = VersionedTable(spark, f"{out_root}/alerts")
-    paths = [t.info(v)["path"] for v in t.versions()]
-    if not paths:
-        return spark.createDataFrame([], "seq bigint, tienda string, product_id string, old_price bigint, new_price bigint")
-    return spark.read.parquet(*paths)
+    return _all_versions(VersionedTable(spark, f"{out_root}/alerts"),
+                         "seq bigint, tienda string, product_id string, old_price bigint, new_price bigint")
+
+
+def late_prices(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every price that arrived after a later one of its product, and so raised no alert."""
+    return _all_versions(VersionedTable(spark, f"{out_root}/late"),
+                         "tienda string, product_id string, seq bigint, price bigint")
