@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrina.llm import (
     block_naming, chunk_bpe, decontaminate, interpolated_lm, language_id, license_scan, quality_rank,
     repeat_removal, shingle_join, toxicity_grammar,
@@ -96,6 +97,14 @@ def test_shingle_join_equals_brute_force(docs, rows, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    # Made-up texts: 96 runs of five words, then the same with 22 more (0.81) and with 30 more (0.76).
+    text = " ".join(f"w{k}" for k in range(100))
+    longer, longest = (f"{text} " + " ".join(f"{c}{k}" for k in range(n)) for c, n in (("x", 22), ("y", 30)))
+    docs = spark.createDataFrame([(1, text), (2, longer), (3, longest)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_repeats_equal_brute_force(docs, rows, empty):
     first = {}
     for i, t in rows:
