@@ -215,6 +215,12 @@ def test_classifiers_take_odd_texts(docs, empty):
         assert all(0 <= s <= 1 for s in scores)
 
 
+def test_texts_without_known_languages_stay(docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in language_id.keep_identified(unlabelled).collect()}
+    assert kept == {i for i, t in rows if any(c.isalpha() for c in t or "")}
+
+
 def test_clause_patterns():
     roles = toxicity_grammar.build({}).roles
     found = {s: toxicity_grammar.match_clause(s.split(), roles)[0] for s in (

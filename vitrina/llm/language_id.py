@@ -138,6 +138,10 @@ def identify(text: Column, model: Tree) -> Column:
 
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` whose language can be told; texts that are null or have no letter go."""
+    """``docs`` whose language can be told; texts that are null or have no letter go.
+
+    Without a labelled text there is no language to learn, and every text with a letter stays."""
     model = fit(docs, text_col, lang_col)
+    if not model.families:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return docs.where(identify(F.col(text_col), model)["lang"] != UNKNOWN)
