@@ -215,6 +215,18 @@ def test_classifiers_take_odd_texts(docs, empty):
         assert all(0 <= s <= 1 for s in scores)
 
 
+def test_language_sample_is_of_distinct_texts(spark, monkeypatch):
+    # Made-up texts: one of each language has 500 copies.
+    texts = [(f"{word} {k if k < 40 else 0}", lang) for lang, word in (("en", "the"), ("de", "der")) for k in range(540)]
+    fitted = []
+    monkeypatch.setattr(language_id, "fit_tree", lambda x, langs: fitted.append((x, langs)))
+    for most in (10, 100):
+        language_id.fit(spark.createDataFrame(texts, "text string, lang string"), fit_rows=most)
+        x, langs = fitted.pop()
+        assert collections.Counter(langs) == {"en": min(most, 40), "de": min(most, 40)}
+        assert len({v.tobytes() for v in x}) == len(x)
+
+
 def test_texts_without_known_languages_stay(docs, rows):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in language_id.keep_identified(unlabelled).collect()}

@@ -15,12 +15,12 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 WIDTH = 2048
-# Labelled documents per language that the machines are fitted on at most.
+# Distinct labelled texts per language that the machines are fitted on at most.
 FIT_ROWS = 1500
 UNKNOWN = "und"
 
@@ -104,28 +104,30 @@ def fit_tree(x: np.ndarray, langs: list[str]) -> Tree:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_rows: int = FIT_ROWS) -> Tree:
-    """Learn from documents with a language; at most ``fit_rows`` a language, chosen by text hash."""
-    rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    # Thinned by hash first, so that choosing the sample moves few texts however many there are.
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
-    picks = F.lit(False)
-    hashed = F.abs(F.xxhash64(text_col) % 1_000_000)
-    for lang, n in sizes.items():
-        picks = picks | ((F.col(lang_col) == lang) & (hashed < int(min(1.0, 2 * fit_rows / n) * 1_000_000) + 1))
+    """Learn from the distinct texts of each language; of more than ``fit_rows``, those with the smallest hashes."""
+    rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
+
+    def below(last: dict[str, int]) -> Column:
+        picks = F.lit(False)
+        for lang, h in last.items():
+            picks = picks | ((F.col("lang") == lang) & (F.col("h") <= h))
+        return picks
+
+    # Thinned by hash first, so that few are ranked however many there are. Only hashes are ranked, not texts.
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
+    thinned = rows.where(below({r.lang: min(2**64 - 1, 2 * fit_rows * 2**64 // max(1, r.n)) - 2**63 for r in sizes}))
+    ranked = thinned.select("lang", "h").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    last = {r.lang: r.h for r in ranked.where(F.col("rank") <= fit_rows).groupBy("lang").agg(F.max("h").alias("h")).collect()}
 
     @F.pandas_udf("binary")
     def vectors(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: trigrams(t).astype(np.float16).tobytes())
 
-    sample = rows.where(picks).select(F.col(lang_col).alias("lang"), vectors(text_col).alias("x")).collect()
+    sample = rows.where(below(last)).dropDuplicates(["lang", "h"]).select("lang", vectors("text").alias("x")).collect()
     sample.sort(key=lambda r: (r.lang, r.x))
-    kept, seen = [], dict.fromkeys(sizes, 0)
-    for r in sample[::2] + sample[1::2]:
-        if seen[r.lang] < fit_rows:
-            seen[r.lang] += 1
-            kept.append(r)
-    x = np.frombuffer(b"".join(r.x for r in kept), np.float16).reshape(-1, WIDTH).astype(np.float32)
-    return fit_tree(x, [r.lang for r in kept])
+    x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(-1, WIDTH).astype(np.float32)
+    return fit_tree(x, [r.lang for r in sample])
 
 
 def identify(text: Column, model: Tree) -> Column:
