@@ -150,6 +150,17 @@ def test_decontamination_equals_brute_force(spark, docs, rows, empty):
     assert not any(r.n_hit for r in decontaminate.contamination(docs, benchmark.limit(0)).collect())
 
 
+def test_items_without_id_contaminate(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (None, None), ("a", "w3 w4")], "item_id string, text string")
+    got = by_id(decontaminate.contamination(docs, benchmark))
+    assert (got[1].n_hit, got[1]["items"], got[1].contaminated) == (20, ["a"], True)
+    assert not got[2].contaminated
+    got = by_id(decontaminate.contamination(docs, benchmark.where("item_id is null")))
+    assert (got[1].n_hit, got[1]["items"], got[1].contaminated) == (20, [], True)
+
+
 def test_bpe_equals_whole_text_encoding(docs, rows):
     from tokenizers import Tokenizer
 

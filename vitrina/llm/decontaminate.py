@@ -61,13 +61,14 @@ def contamination(
 
     A window is ``window`` consecutive words of an item; a shorter item is one window, an
     item without words none. A document word inside any occurrence of a window is hit;
-    ``items`` lists the items with occurring windows, sorted as text. A document is
-    contaminated when at least one word in ``share`` is hit. Null texts have no words. Rows
-    with the same id and text are one document.
+    ``items`` lists the items with occurring windows, sorted as text; an item with a null id
+    hits words like any other but isn't listed. A document is contaminated when at least one
+    word in ``share`` is hit. Null texts have no words. Rows with the same id and text are one
+    document.
     """
     keys = ["doc", "print"]
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("w"))
-    items = items.where((F.size("w") > 0) & F.col("item").isNotNull())
+    items = items.where(F.size("w") > 0)
     # At most window - 1 numbers.
     short = sorted(r.n for r in items.where(F.size("w") < window).select(F.size("w").alias("n")).distinct().collect())
 
