@@ -201,6 +201,37 @@ def test_licences_are_found_and_inherited(spark):
                    "a/y.py": ("CC-BY-NC-4.0", "own"), "z.py": ("MIT", "inherited")}
 
 
+def test_real_licence_texts_and_headers_are_told(spark):
+    folder = os.path.join(os.path.dirname(license_scan.__file__), "licences")
+    texts = {name: open(os.path.join(folder, f"{name}.txt"), encoding="utf-8").read() for name in license_scan.TEXTS}
+    gnu = """/*
+ * Copyright (C) 2020 Some Author
+ *
+ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}"""
+    bsd = texts["BSD-3-Clause"]
+    cases = [(name, text) for name, text in texts.items()] + [
+        ("MIT", texts["MIT"].split("\n\n")[0]), ("ISC", "Copyright (c) 2016, Some Author\n\n" + texts["ISC"].split("\n\n")[1]),
+        ("GPL-3.0", gnu.format(":", "", ",", "3")), ("GPL-2.0", gnu.format(";", "", ";", "2")),
+        ("LGPL-2.1", gnu.format(";", "Lesser ", ";", "2.1")), ("LGPL-3.0", gnu.format(":", "Lesser ", ",", "3")),
+        ("AGPL-3.0", gnu.format(":", "Affero ", ",", "3")),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"), ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007"),
+        ("BSD-2-Clause", bsd[:bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE"):]),
+        ("GPL-3.0", "  15. " + texts["GPL-3.0"][texts["GPL-3.0"].index("You may convey a work based on the Program"):][:900]),
+        *[(name, f"// SPDX-License-Identifier: {line}\nimport os") for name, line in (
+            ("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0", "GPL-2.0-only"), ("LGPL-3.0", "LGPL-3.0-or-later"), ("BSD-2-Clause", "BSD-2-Clause"))],
+        (None, "The software license of this program is described in another file of the project."),
+    ]
+    files = spark.createDataFrame([(f"{k}.txt", text) for k, (_, text) in enumerate(cases)], "path string, text string")
+    got = {r.path: r.licence for r in license_scan.scan(files).collect()}
+    assert [got[f"{k}.txt"] for k in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
