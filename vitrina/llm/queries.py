@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (
-    block_naming, chunk_bpe, decontaminate, interpolated_lm, language_id, quality_rank, repeat_removal, shingle_join,
-    toxicity_grammar,
+    block_naming, chunk_bpe, decontaminate, interpolated_lm, language_id, quality_rank, repeat_removal, resampling,
+    shingle_join, suffix_merge, toxicity_grammar, whitening,
 )
 from vitrina.llm.corpus import remainder
 from vitrina.sources.tables import read_table
@@ -76,3 +76,27 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = interpolated_lm.score(docs, model, table)
     return scored.select("doc_id", (part == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat strings of earlier ones, and what is left."""
+    kept = F.octet_length("kept")
+    return suffix_merge.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.coalesce(F.col("n_bytes") - kept, F.lit(0)).alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"), "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding along the components of largest variance, one row for each."""
+    rows, model = whitening.whiten(read_table(spark, folder, "embeddings"))
+    error = whitening.identity_error(rows)
+    shares = F.array(*[F.lit(x) for x in model.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("k")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark items, ranked by score."""
+    scores = resampling.draw(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return resampling.ranked(scores).select("doc_id", "n_features", "weight", "score", "rank")
