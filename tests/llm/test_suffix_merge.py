@@ -47,7 +47,8 @@ def removed(rows, length):
 
 @pytest.mark.parametrize("length,crowd,tasks", [(50, suffix_merge.CROWD, 3), (50, 3, 9), (21, 5, 9)])
 def test_removal_equals_brute_force(spark, monkeypatch, length, crowd, tasks):
-    monkeypatch.setattr(suffix_merge, "PART_BYTES", 5000)
+    monkeypatch.setattr(suffix_merge, "MEET_BYTES", 5000)
+    monkeypatch.setattr(suffix_merge, "MERGE_BYTES", 3000)
     rows = texts()
     # Columns named like the operator's own.
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, spans string, part int").repartition(tasks)

@@ -32,9 +32,11 @@ from vitrina.llm.corpus import attach, saved
 from vitrina.llm.rolling import mix, smallest
 
 LENGTH = 50
-# Bytes of text whose anchors one merging task gets; bytes hashed at once; anchors in a run;
-# texts from which on an anchor's strings are dealt out separately.
-PART_BYTES, SLICE, RUN, CROWD = 32 << 20, 1 << 20, 1 << 19, 1 << 18
+# Bytes of text whose anchors meet in one part, and whose suffixes do; bytes hashed at once;
+# anchors and suffixes in a run; texts from which on an anchor's strings are dealt out separately.
+MEET_BYTES, MERGE_BYTES, SLICE, ANCHORS, SUFFIXES, CROWD = 32 << 20, 16 << 20, 1 << 20, 1 << 19, 1 << 18, 1 << 18
+# Bytes of an anchor's hash.
+HASH = 6
 _LAST = (1 << 63) - 1
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0x9E3779B97F4A7C15
@@ -50,7 +52,17 @@ def hashes(data: np.ndarray, width: int) -> np.ndarray:
             out, have = out[:n] * np.uint64(step) + part[have:have + n], have + size
         part = part[:-size] * np.uint64(step) + part[size:]
         step, size = step * step % (1 << 64), size * 2
-    return mix(out) | np.uint64(1)
+    return mix(out) >> np.uint64(64 - 8 * HASH) | np.uint64(1)
+
+
+def packed(h: np.ndarray) -> bytes:
+    return np.ascontiguousarray(h.view(np.uint8).reshape(-1, 8)[:, :HASH]).tobytes()
+
+
+def unpacked(h: bytes) -> np.ndarray:
+    out = np.zeros((len(h) // HASH, 8), np.uint8)
+    out[:, :HASH] = np.frombuffer(h, np.uint8).reshape(-1, HASH)
+    return out.view(np.uint64).ravel()
 
 
 def text_bytes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +138,7 @@ def fingerprints(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
     anchor, one sends it with their number; for the others, which are known to share it, ``texts`` is null."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def packed() -> list[pa.RecordBatch]:
+    def run() -> list[pa.RecordBatch]:
         h, key = (np.concatenate(x) for x in zip(*held))
         held.clear()
         order = np.lexsort((key[:, 1], key[:, 0], h))
@@ -145,7 +157,7 @@ def fingerprints(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
             for p, a, b in _groups(part):
                 at = np.flatnonzero(np.append(True, (k[a + 1:b] != k[a:b - 1]).any(axis=1)))
                 rows.append((p, k[a + at].tobytes(), np.diff(np.append(at, b - a)).astype(np.uint32).tobytes(),
-                             x[a:b].tobytes(), None if n is None else n[order][a:b].tobytes()))
+                             packed(x[a:b]), None if n is None else n[order][a:b].tobytes()))
         return PRINTS.table(rows).to_batches()
 
     size = 0
@@ -155,11 +167,11 @@ def fingerprints(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
         for h, _, text in anchors(data, ends, length):
             held.append((h, keys[text]))
             size += len(h)
-            if size >= RUN:
-                yield from packed()
+            if size >= ANCHORS:
+                yield from run()
                 size = 0
     if size:
-        yield from packed()
+        yield from run()
 
 
 def shared(part: pa.Table, crowd: int) -> pa.Table:
@@ -167,8 +179,8 @@ def shared(part: pa.Table, crowd: int) -> pa.Table:
     rows = part.to_pydict()
     keys = np.concatenate([np.repeat(np.frombuffer(k, np.int64).reshape(-1, 2), np.frombuffer(n, np.uint32), axis=0)
                            for k, n in zip(rows["keys"], rows["sizes"])])
-    h = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["anchors"]])
-    texts = np.concatenate([np.zeros(len(x) // 8, np.uint32) if n is None else np.frombuffer(n, np.uint32)
+    h = unpacked(b"".join(rows["anchors"]))
+    texts = np.concatenate([np.zeros(len(x) // HASH, np.uint32) if n is None else np.frombuffer(n, np.uint32)
                             for x, n in zip(rows["anchors"], rows["texts"])])
     known = texts == 0
     _, of = np.unique(h, return_inverse=True)
@@ -227,7 +239,7 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, crow
             lead = common(string[a:b])
             i, j = np.searchsorted(entry, [a, b])
             rows.append((p, None, None, None, lead.astype(np.uint16).tobytes(),
-                         string[a:b][np.arange(width) >= lead[:, None]].tobytes(), own[np.searchsorted(entry, np.arange(a, b)), 0].tobytes(),
+                         pa.compress(string[a:b][np.arange(width) >= lead[:, None]].tobytes(), "zstd", asbytes=True), own[np.searchsorted(entry, np.arange(a, b)), 0].tobytes(),
                          np.bincount(entry[i:j] - a).astype(np.uint32).tobytes(), own[i:j, 1].tobytes(), at[i:j].astype(np.int32).tobytes()))
         return RUNS.table(rows).to_batches()
 
@@ -253,7 +265,7 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, crow
             for string, x, a, t in sent:
                 held.append((string, (x % np.uint64(parts)).astype(np.int64), keys[t], a - starts[t]))
                 size += len(a)
-            if size >= RUN:
+            if size >= SUFFIXES:
                 yield from run()
                 size = 0
     if size:
@@ -341,12 +353,15 @@ def repeated(strings: np.ndarray, lead: np.ndarray, docs: np.ndarray, length: in
 
 def merged_spans(part: pa.Table, length: int) -> pa.Table:
     """Spans of texts, packed, that repeat strings of smaller documents, by merging a part's runs."""
-    coded = pc.is_null(part["spans"])
-    told, runs = part.filter(pc.invert(coded)).select(list(SPANS)), part.filter(coded).to_pydict()
+    told = part.filter(pc.is_valid(part["spans"])).select(list(SPANS))
+    runs = part.filter(pc.is_null(part["spans"])).to_pydict()
     if not runs["rest"]:
         return told
-    strings, lead, source = merge([(np.frombuffer(c, np.uint16), r) for c, r in zip(runs["common"], runs["rest"])],
-                                  length + length // 2 + 4)
+    width, coded = length + length // 2 + 4, []
+    for lead, rest in zip(runs["common"], runs.pop("rest")):
+        lead = np.frombuffer(lead, np.uint16)
+        coded.append((lead, pa.decompress(rest, int((width - lead.astype(np.int64)).sum()), "zstd", asbytes=True)))
+    strings, lead, source = merge(coded, width)
     order = np.argsort(source, kind="stable")  # the merged entries, run by run
     ids, owners, prints, places = (np.frombuffer(b"".join(runs[k]), t) for k, t in (
         ("docs", np.int64), ("owners", np.uint32), ("prints", np.int64), ("places", np.int32)))
@@ -387,16 +402,16 @@ def remove_repeats(
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(body).alias("print"),
                         body.cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // PART_BYTES + 1)
+    meeting, merging = int(total // MEET_BYTES + 1), int(total // MERGE_BYTES + 1)
 
-    prints = texts.mapInArrow(lambda rows: fingerprints(rows, length, parts), str(PRINTS))
+    prints = texts.mapInArrow(lambda rows: fingerprints(rows, length, meeting), str(PRINTS))
     met = saved(prints.groupBy("part").applyInArrow(lambda part: shared(part, crowd), str(SHARED)), "anchors")
     # At most one anchor for each ``crowd`` texts that have it.
     crowded = np.frombuffer(b"".join(r.anchors for r in met.where(F.col("doc").isNull()).collect()), np.uint64)
     near = met.where(F.col("doc").isNotNull()).groupBy("doc", "print").agg(F.collect_list("anchors").alias("anchors"))
 
     runs = attach(texts, near, ["doc", "print"], "inner").mapInArrow(
-        lambda rows: sorted_runs(rows, length, parts, crowded), str(RUNS))
+        lambda rows: sorted_runs(rows, length, merging, crowded), str(RUNS))
     spans = runs.groupBy("part").applyInArrow(lambda part: merged_spans(part, length), str(SPANS))
     spans = spans.groupBy("doc", "print").agg(F.collect_list("spans").alias("spans"))
 

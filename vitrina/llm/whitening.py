@@ -34,7 +34,8 @@ def quantized(vector: Column) -> Column:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """A batch's vectors as rows; all have the same width."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    entries = column.flatten().to_numpy(zero_copy_only=False)
+    return entries.reshape(len(column), len(entries) // len(column))
 
 
 def totals(vectors: DataFrame, column: str) -> tuple[int, list]:
@@ -192,5 +193,5 @@ def whiten(embeddings: DataFrame, vector_col: str = "embedding", components: int
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     """Largest entry by which the vectors' covariance differs from the identity."""
-    _, _, v = covariance(whitened.where(F.size(column) > 0), column)
+    _, _, v = covariance(whitened, column)
     return float(np.abs(v - np.eye(len(v))).max(initial=0))
