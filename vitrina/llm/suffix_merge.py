@@ -108,6 +108,21 @@ def _by_text(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, int, b
             yield int(keys[a, 0]), int(keys[a, 1]), values[a:b].tobytes()
 
 
+def _packed(part: np.ndarray, key: np.ndarray, h: np.ndarray) -> Iterator[tuple]:
+    """Part, the rows in it, and packed: its texts, how many hashes each has, and those."""
+    order = np.lexsort((key[:, 1], key[:, 0], part))
+    key, h, part = key[order], h[order], part[order].astype(np.int64)
+    for p, a, b in _groups(part):
+        at = np.flatnonzero(np.append(True, (key[a + 1:b] != key[a:b - 1]).any(axis=1)))
+        yield p, order[a:b], key[a + at].tobytes(), np.diff(np.append(at, b - a)).astype(np.uint32).tobytes(), packed(h[a:b])
+
+
+def _unpacked(rows: dict[str, list]) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of everything in packed rows."""
+    sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint32)
+    return np.repeat(np.frombuffer(b"".join(rows["keys"]), np.int64).reshape(-1, 2), sizes, axis=0), unpacked(b"".join(rows["anchors"]))
+
+
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([batch.column(k).to_numpy() for k in ("doc", "print")], 1)
 
@@ -127,7 +142,8 @@ class Columns(dict):
 
 
 PRINTS = Columns(part="int", keys="binary", sizes="binary", anchors="binary", texts="binary")
-SHARED = Columns(doc="long", print="long", anchors="binary")
+SHARED = Columns(home="int", keys="binary", sizes="binary", anchors="binary")
+OWN = Columns(doc="long", print="long", anchors="binary")
 RUNS = Columns(part="int", doc="long", print="long", spans="binary", common="binary", rest="binary",
                docs="binary", owners="binary", prints="binary", places="binary")
 SPANS = Columns(doc="long", print="long", spans="binary")
@@ -141,23 +157,16 @@ def fingerprints(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
     def run() -> list[pa.RecordBatch]:
         h, key = (np.concatenate(x) for x in zip(*held))
         held.clear()
-        order = np.lexsort((key[:, 1], key[:, 0], h))
+        order = np.lexsort((key[:, 0], key[:, 1], h))
         h, key = h[order], key[order]
-        new = np.append(True, (h[1:] != h[:-1]) | (key[1:] != key[:-1]).any(axis=1))
+        new = np.append(True, (h[1:] != h[:-1]) | (key[1:, 1] != key[:-1, 1]))
         h, key = h[new], key[new]
         first = np.append(True, h[1:] != h[:-1])
         texts = np.diff(np.append(np.flatnonzero(first), len(h))).astype(np.uint32)
-        rows = []
-        for pick, n in ((first, texts), (~first, None)):
-            x, k = h[pick], key[pick]
-            # What is known to be shared needs no meeting, so it is dealt out by text.
-            part = ((x if n is not None else mix(k[:, 1].view(np.uint64))) % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((k[:, 1], k[:, 0], part))
-            x, k, part = x[order], k[order], part[order]
-            for p, a, b in _groups(part):
-                at = np.flatnonzero(np.append(True, (k[a + 1:b] != k[a:b - 1]).any(axis=1)))
-                rows.append((p, k[a + at].tobytes(), np.diff(np.append(at, b - a)).astype(np.uint32).tobytes(),
-                             packed(x[a:b]), None if n is None else n[order][a:b].tobytes()))
+        rows = [(p, *x, texts[i].tobytes()) for p, i, *x in _packed(h[first] % np.uint64(parts), key[first], h[first])]
+        # What is known to be shared needs no meeting, so it is dealt out by text.
+        key, h = key[~first], h[~first]
+        rows += [(p, *x, None) for p, _, *x in _packed(key[:, 1].view(np.uint64) % np.uint64(parts), key, h)]
         return PRINTS.table(rows).to_batches()
 
     size = 0
@@ -174,20 +183,29 @@ def fingerprints(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
         yield from run()
 
 
-def shared(part: pa.Table, crowd: int) -> pa.Table:
-    """The anchors in a part that several texts have, by text; under a null id, those of a crowd of texts."""
+def shared(part: pa.Table, crowd: int, parts: int) -> pa.Table:
+    """The anchors in a part that several different texts have, packed by text; without a home,
+    those of a crowd of texts."""
     rows = part.to_pydict()
-    keys = np.concatenate([np.repeat(np.frombuffer(k, np.int64).reshape(-1, 2), np.frombuffer(n, np.uint32), axis=0)
-                           for k, n in zip(rows["keys"], rows["sizes"])])
-    h = unpacked(b"".join(rows["anchors"]))
+    key, h = _unpacked(rows)
     texts = np.concatenate([np.zeros(len(x) // HASH, np.uint32) if n is None else np.frombuffer(n, np.uint32)
                             for x, n in zip(rows["anchors"], rows["texts"])])
-    known = texts == 0
-    _, of = np.unique(h, return_inverse=True)
-    total = np.bincount(of, np.where(known, 0, texts))[of]
-    crowded = np.unique(h[total >= crowd])
-    pick = known | (total > 1)
-    return SHARED.table([*_by_text(keys[pick], h[pick]), *([(None, None, crowded.tobytes())] if len(crowded) else [])])
+    order = np.lexsort((key[:, 1], h))
+    key, h, texts = key[order], h[order], texts[order]
+    start = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+    size = np.diff(np.append(start, len(h)))
+    several = (key[start, 1] != key[start + size - 1, 1]) | (np.maximum.reduceat(texts, start) > 1)
+    crowded = h[start][np.add.reduceat(texts.astype(np.int64), start) >= crowd]
+    pick = np.repeat(several, size) | (texts == 0)
+    key, h = key[pick], h[pick]
+    out = [(p, *x) for p, _, *x in _packed(key[:, 1].view(np.uint64) % np.uint64(parts), key, h)]
+    return SHARED.table(out + [(None, b"", b"", packed(crowded))] * (len(crowded) > 0))
+
+
+def own(home: pa.Table) -> pa.Table:
+    """The shared anchors of each text."""
+    key, h = _unpacked(home.to_pydict())
+    return OWN.table([*_by_text(key, h)])
 
 
 def suffixes(data: np.ndarray, ends: np.ndarray, at: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
@@ -247,7 +265,7 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, crow
     for batch in batches:
         data, ends = text_bytes(batch)
         keys, starts = _keys(batch), np.append(0, ends)
-        wanted = np.unique(np.frombuffer(b"".join(x for own in batch.column("anchors").to_pylist() for x in own), np.uint64))
+        wanted = np.unique(np.frombuffer(b"".join(batch.column("anchors").to_pylist()), np.uint64))
         for h, at, text in anchors(data, ends, length):
             pick = np.isin(h, wanted)
             h, at, text = h[pick], at[pick], text[pick]
@@ -375,8 +393,10 @@ def merged_spans(part: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([told, SPANS.table([*_by_text(np.stack([docs[of], prints[hit]], 1), found)])])
 
 
-def cut(text: bytes, spans: list[bytes] | None) -> tuple[int, list[int], str, bytes | None]:
+def cut(text: bytes, spans: list[bytes] | None, copy: bool | None) -> tuple[int, list[int], str, bytes | None]:
     """Bytes of the text, where removed runs start and end in turn, the digest of the rest, and the rest if less."""
+    if copy:
+        spans = [np.array([0, len(text)], np.int32).tobytes()]
     if spans is None or not len(spans):
         return len(text), [], hashlib.sha256(text).hexdigest(), None
     span = np.frombuffer(b"".join(spans), np.int32).reshape(-1, 2)
@@ -403,21 +423,26 @@ def remove_repeats(
                         body.cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     meeting, merging = int(total // MEET_BYTES + 1), int(total // MERGE_BYTES + 1)
-
-    prints = texts.mapInArrow(lambda rows: fingerprints(rows, length, meeting), str(PRINTS))
-    met = saved(prints.groupBy("part").applyInArrow(lambda part: shared(part, crowd), str(SHARED)), "anchors")
+    met = saved(texts.mapInArrow(lambda rows: fingerprints(rows, length, meeting), str(PRINTS)).groupBy("part").applyInArrow(
+        lambda part: shared(part, crowd, meeting), str(SHARED)), "anchors")
     # At most one anchor for each ``crowd`` texts that have it.
-    crowded = np.frombuffer(b"".join(r.anchors for r in met.where(F.col("doc").isNull()).collect()), np.uint64)
-    near = met.where(F.col("doc").isNotNull()).groupBy("doc", "print").agg(F.collect_list("anchors").alias("anchors"))
-
-    runs = attach(texts, near, ["doc", "print"], "inner").mapInArrow(
-        lambda rows: sorted_runs(rows, length, merging, crowded), str(RUNS))
-    spans = runs.groupBy("part").applyInArrow(lambda part: merged_spans(part, length), str(SPANS))
-    spans = spans.groupBy("doc", "print").agg(F.collect_list("spans").alias("spans"))
+    crowded = unpacked(b"".join(r.anchors for r in met.where(F.col("home").isNull()).collect()))
+
+    # A text that repeats another from end to end goes whole, and only its first document is searched.
+    told = texts.select("doc", "print", F.xxhash64(F.lit(1), "text").alias("other"), (F.octet_length("text") >= length).alias("long"))
+    first = told.groupBy("print", "other").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+    first = saved(first.where("n > 1").drop("n"), "copied")
+    copies = saved(told.where("long").join(first, ["print", "other"]).where("doc > first").select("doc", "print").distinct(), "copies")
+    near = attach(met.where(F.col("home").isNotNull()).groupBy("home").applyInArrow(own, str(OWN)), copies, ["doc", "print"], "left_anti")
+    spans = attach(texts, near, ["doc", "print"], "inner").mapInArrow(
+        lambda rows: sorted_runs(rows, length, merging, crowded), str(RUNS)).groupBy("part").applyInArrow(
+        lambda part: merged_spans(part, length), str(SPANS))
+    spans = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    spans = spans.groupBy("doc", "print").agg(F.collect_list("spans").alias("spans"), F.max("copy").alias("copy"))
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = pd.DataFrame([cut(t, s) for t, s in zip(b["text"], b["spans"])], columns=["n_bytes", "removed", "kept_sha256", "kept"])
+            rows = pd.DataFrame([cut(t, s, c) for t, s, c in zip(b["text"], b["spans"], b["copy"].eq(True))], columns=["n_bytes", "removed", "kept_sha256", "kept"])
             yield pd.concat([b[["doc"]].reset_index(drop=True), rows], axis=1)
 
     left = attach(texts, spans, ["doc", "print"]).mapInPandas(
