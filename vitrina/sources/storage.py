@@ -44,6 +44,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/vitrina/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, job: str, name: str) -> DataFrame:
+    """``rows`` written as table ``name`` of a new run of ``job``, and read from there: what several
+    steps use is computed once, and a lost executor costs no more than the steps after it."""
+    path = f"{run_folder(rows.sparkSession, job)}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
