@@ -1,14 +1,17 @@
 """Streams over files the test lands: equal to the batch jobs, also across a restart."""
 
+import datetime
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.test_fold import frames, make_case
 from vitrina.operators import fold as fo
 from vitrina.plans import analytics as an
-from vitrina.streaming import daily_price, fold_stream, price_drops
+from vitrina.sources.storage import VersionedTable
+from vitrina.streaming import backfill, daily_price, fold_stream, price_drops
 
 
 def land(offers, folder, cuts):
@@ -147,3 +150,48 @@ def test_price_drops_keep_late_rows_and_ignore_repeats(spark, run_dir):
     found = [tuple(r) for r in price_drops.emitted_alerts(spark, f"{run_dir}/drops").collect()]
     assert len(found) == len(alerts) and set(found) == alerts
     assert {tuple(r) for r in price_drops.late_prices(spark, f"{run_dir}/drops").collect()} == late
+
+
+def test_backfill_in_any_order_equals_batch(spark, run_dir):
+    rows, state = make_case(31)
+    o, s = frames(spark, rows, state)
+    expected = {tuple(r) for r in fo.fold(o, s).collect()}
+    landing, out = f"{run_dir}/landing", f"{run_dir}/out"
+    # Later rows first, then a stop; then earlier ones, rows delivered before, and a file that mixes both.
+    o.where("seq > 1500").coalesce(1).write.parquet(f"{landing}/file=0")
+    backfill.start_backfill_stream(spark, f"{landing}/file=*", s, out, merge_every=2)
+    o.where("seq between 900 and 1800").coalesce(1).write.parquet(f"{landing}/file=1")
+    o.where("seq % 3 = 0").coalesce(1).write.parquet(f"{landing}/file=2")
+    o.where("seq < 900").coalesce(1).write.parquet(f"{landing}/file=3")
+    backfill.start_backfill_stream(spark, f"{landing}/file=*", s, out, merge_every=2)
+    assert {tuple(r) for r in backfill.live_snapshot(spark, out).collect()} == expected
+    refused = fo.keyed(o).where("reject is not null").select("seq", "reject").distinct()
+    assert {(r.seq, r.reason) for r in backfill.rejected_offers(spark, out).collect()} == {tuple(r) for r in refused.collect()}
+
+
+def test_no_finished_day_is_lost_when_a_batch_stops_halfway(spark, run_dir, monkeypatch):
+    rows, _ = make_case(32)
+    for r in rows:
+        r["precio"] = None if r["precio"] is None else f"{len(r['nombre']) * 1000} COP"
+        r["scraped_at"] += datetime.timedelta(days=r["seq"] // 200)
+    o, _ = frames(spark, rows, [])
+    landing, out = f"{run_dir}/landing", f"{run_dir}/daily"
+    land(o.where("seq % 7 <> 0"), landing, [1000, 2000])
+    publish = VersionedTable.publish
+
+    def stop(table, df, version, **more):
+        if version == 2 and table.root.endswith("finished_days"):
+            raise RuntimeError("stopped for the test")
+        return publish(table, df, version, **more)
+
+    monkeypatch.setattr(VersionedTable, "publish", stop)
+    with pytest.raises(StreamingQueryException):
+        daily_price.start_daily_price_stream(spark, f"{landing}/file=*", out)
+    monkeypatch.undo()
+    o.where("seq % 7 = 0").coalesce(1).write.parquet(f"{landing}/file=9")  # rows of days finished before
+    daily_price.start_daily_price_stream(spark, f"{landing}/file=*", out)
+    end = VersionedTable(spark, f"{out}/daily")
+    last = end.info(end.latest())["horizon"]
+    expected = daily_price.daily_prices(spark, out).where(F.col("day") <= F.lit(last).cast("date"))
+    assert expected.count() > 0
+    assert {tuple(r) for r in daily_price.finished_days(spark, out).select(expected.columns).collect()} == {tuple(r) for r in expected.collect()}

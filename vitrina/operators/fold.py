@@ -111,6 +111,11 @@ def state_history(state: DataFrame) -> DataFrame:
     return merged(_state_rows(current_state(state)))
 
 
+def observed(keyed_offers: DataFrame) -> DataFrame:
+    """The history that the applicable ones of ``keyed_offers`` make by themselves."""
+    return merged(_obs_rows(keyed_offers.where(F.col("reject").isNull())))
+
+
 def add_offers(history: DataFrame, offers: DataFrame) -> DataFrame:
     """``history`` with the applicable ones of ``offers`` (raw scraped rows) merged in."""
     applied = keyed(offers).where(F.col("reject").isNull())

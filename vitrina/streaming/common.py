@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.sources.storage import VersionedTable
 from vitrina.sources.tables import SCHEMAS
@@ -21,18 +20,15 @@ def read_offer_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def unseen_rows(batch: DataFrame, log: VersionedTable, version: int) -> DataFrame:
-    """Rows whose seq no version of ``log`` below ``version`` holds; copies in the batch collapse.
+def each_once(stream: DataFrame) -> DataFrame:
+    """The stream without re-delivered rows. Seqs seen are kept in the state store, so what a
+    batch costs doesn't depend on how many came before."""
+    return stream.dropDuplicates(["seq"])
 
-    Only logged seqs in the batch's own range are read, so the cost follows the batch.
-    """
-    rows = batch.dropDuplicates(["seq"])
-    paths = [log.info(v)["path"] for v in log.versions() if v < version]
-    ends = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if not paths or ends["lo"] is None:
-        return rows
-    seen = batch.sparkSession.read.parquet(*paths).where(F.col("seq").between(ends["lo"], ends["hi"]))
-    return rows.join(seen, "seq", "left_anti")
+
+def pass_over(batch: DataFrame) -> None:
+    """Compute a batch whose results are there already: its part of the state is saved only then."""
+    batch.write.format("noop").mode("overwrite").save()
 
 
 def run_batches(
@@ -41,12 +37,16 @@ def run_batches(
     apply: Callable[[DataFrame, int], None],
     until_done: bool = True,
     timeout_seconds: int | None = None,
+    mode: str = "append",
 ):
     """Run ``apply(batch_df, batch_id)`` per micro-batch with the given checkpoint.
 
-    With ``until_done`` the query processes every landed file and stops (availableNow).
+    With ``until_done`` the query processes every landed file and stops (availableNow). State
+    is kept in RocksDB, outside the executors' heap.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    conf, name = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if until_done:

@@ -1,10 +1,10 @@
 """Daily lowest, highest and last price per product, computed on offers read as a stream.
 
 State is the per-(product, day) aggregate table itself, kept in hash buckets of the day and
-product, so no task holds a whole day. Each micro-batch is merged bucket by bucket, and a log
-of applied seqs tells re-delivered rows from late ones: every row counts once, whatever the
-order of the files. Days older than the newest day seen minus a grace period are appended
-once to a table of finished days.
+product, so no task holds a whole day. Each micro-batch is merged bucket by bucket. Every row
+counts once, whatever the order of the files. Days older than the newest day seen minus a grace
+period are appended to a table of finished days, and once more for products of which an even
+later row comes in.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import previous, read_offer_stream, run_batches, unseen_rows
+from vitrina.streaming.common import each_once, pass_over, previous, read_offer_stream, run_batches
 
 KEY = ["tienda", "product_id", "day"]
 COLUMNS = ["tienda", "product_id", "day", "min_price", "max_price", "last_price", "n_obs"]
@@ -52,17 +52,23 @@ def start_daily_price_stream(
     and rewrites only the buckets its rows fall in.
     """
     aggs = BucketedTable(spark, f"{out_root}/daily", KEY, n_buckets)
-    applied = VersionedTable(spark, f"{out_root}/applied")
     finished = VersionedTable(spark, f"{out_root}/finished_days")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if aggs.is_published(version):
-            return
+            pass_over(batch)
+        else:
+            merge_batch(batch, version)
+        # Also when the batch is run again because it stopped right after the table was published.
+        done = finished_rows(aggs, version)
+        if done is not None:
+            finished.publish(done, version)
+
+    def merge_batch(batch: DataFrame, version: int) -> None:
         prev = previous(aggs, version)
         info = aggs.info(prev) if prev is not None else {"horizon": None}
-        rows = unseen_rows(batch, applied, version).cache()
-        applied.publish(rows.select("seq"), version)
+        rows = batch.cache()
         part = daily_partials(rows)
         newest = rows.agg(F.max(F.to_date("scraped_at"))).first()[0]
         touched = part.agg(F.collect_set(aggs.bucket())).first()[0]
@@ -73,17 +79,36 @@ def start_daily_price_stream(
             h = newest - datetime.timedelta(days=grace_days)
             horizon = str(h) if old_h is None or str(h) > old_h else old_h
         aggs.publish_buckets(merged, version, prev, meta={"horizon": horizon})
-        if horizon is not None and horizon != old_h:
-            done = aggs.read(version).where(F.col("day") <= F.lit(horizon).cast("date"))
-            if old_h is not None:
-                done = done.where(F.col("day") > F.lit(old_h).cast("date"))
-            finished.publish(done, version)
         rows.unpersist()
 
-    return run_batches(read_offer_stream(spark, landing, files_per_batch),
+    return run_batches(each_once(read_offer_stream(spark, landing, files_per_batch)),
                        f"{out_root}/checkpoint", apply, until_done)
 
 
+def finished_rows(aggs: BucketedTable, version: int) -> DataFrame | None:
+    """What a version adds to the finished days: days that its batch finished, and rows of days
+    finished before that the batch changed."""
+    now, prev = aggs.info(version), previous(aggs, version)
+    before = aggs.info(prev) if prev is not None else {"horizon": None, "buckets": {}}
+    if now["horizon"] is None:
+        return None
+    day, end = F.col("day"), F.lit(now["horizon"]).cast("date")
+    if before["horizon"] is None:
+        return aggs.read(version).where(day <= end)
+    start = F.lit(before["horizon"]).cast("date")
+    changed = [int(b) for b, path in now["buckets"].items() if before["buckets"].get(b) != path]
+    late = aggs.read(version, changed).where(day <= start).exceptAll(aggs.read(prev, changed).where(day <= start))
+    return aggs.read(version).where((day > start) & (day <= end)).unionByName(late)
+
+
+def finished_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """Daily prices of the days that are finished, with all late rows so far."""
+    table = VersionedTable(spark, f"{out_root}/finished_days")
+    rows = spark.read.parquet(*[table.info(v)["path"] for v in table.versions()])
+    return rows.groupBy(*KEY).agg(F.max_by(F.struct("min_price", "max_price", F.col("last.p").alias("last_price"), "n_obs"), "n_obs").alias("d")) \
+        .select(*KEY, "d.*")
+
+
 def daily_prices(spark: SparkSession, out_root: str) -> DataFrame:
     """The current daily price table."""
     t = VersionedTable(spark, f"{out_root}/daily").read()

@@ -19,7 +19,7 @@ from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.operators.windows import prefix_value
 from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import previous, read_offer_stream, run_batches, unseen_rows
+from vitrina.streaming.common import each_once, pass_over, previous, read_offer_stream, run_batches
 
 # An alert fires when the new price is at most this share of the previous one.
 DROP_SHARE = 0.9
@@ -39,17 +39,16 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
     the product key; a micro-batch reads and rewrites only the buckets of its products."""
     state = BucketedTable(spark, f"{out_root}/last_price", fo.KEY, n_buckets)
     alerts = VersionedTable(spark, f"{out_root}/alerts")
-    applied = VersionedTable(spark, f"{out_root}/applied")
     late = VersionedTable(spark, f"{out_root}/late")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if state.is_published(version):
+            pass_over(batch)
             return
         prev = previous(state, version)
-        unseen = unseen_rows(batch, applied, version).cache()
-        applied.publish(unseen.select("seq"), version)
-        rows = priced_rows(unseen)
+        batch = batch.cache()
+        rows = priced_rows(batch)
         touched = sorted(rows.agg(F.collect_set(state.bucket())).first()[0])
         both = rows.withColumn("is_new", F.lit(True))
         if prev is not None:
@@ -69,9 +68,9 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
         last = both.groupBy(*fo.KEY).agg(F.max(F.struct("seq", "price")).alias("l")).select(
             *fo.KEY, "l.seq", "l.price")
         state.publish_buckets(last, version, prev)
-        unseen.unpersist()
+        batch.unpersist()
 
-    return run_batches(read_offer_stream(spark, landing, files_per_batch),
+    return run_batches(each_once(read_offer_stream(spark, landing, files_per_batch)),
                        f"{out_root}/checkpoint", apply, until_done)
 
 
