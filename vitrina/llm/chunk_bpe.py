@@ -62,6 +62,10 @@ class ChunkCoder:
         self.apart = self.tokenizer.decoder is None and all(
             self._ids(f"{a} {b}") == self._ids(a) + self._ids(b) == self._ids(f"{a}\n\t {b} ") for a in probe for b in probe)
 
+    def forget(self) -> None:
+        """Drop what was encoded so far: other jobs may use the worker next, and need its memory."""
+        self.pieces, self.older, self.chunks = {}, {}, {}
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -149,11 +153,14 @@ def encode(text: Column, tokenizer_path: str, spacing: int = SPACING) -> Column:
         # Spark runs a task per core; the tokenizer's own threads would only wait for one another.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = (hash(sent.value), spacing)
-        if key not in _CODERS:  # kept by the worker for its next tasks
+        if key not in _CODERS:  # the tokenizer is kept by the worker for its next tasks
             _CODERS.clear()
             _CODERS[key] = ChunkCoder(sent.value, spacing)
         coder = _CODERS[key]
-        for texts in batches:
-            yield pd.DataFrame([coder.encode(t) for t in texts], columns=["n_tokens", "ids", "decoded"])
+        try:
+            for texts in batches:
+                yield pd.DataFrame([coder.encode(t) for t in texts], columns=["n_tokens", "ids", "decoded"])
+        finally:
+            coder.forget()
     return run(text)
 

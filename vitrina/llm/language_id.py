@@ -19,10 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from vitrina.llm.corpus import bind
+
 WIDTH = 2048
 # Distinct labelled texts per language that the machines are fitted on at most.
 FIT_ROWS = 1500
 UNKNOWN = "und"
+# Confidence below which a text counts as being in none of the languages, or in a mix of them;
+# 0.5 is a coin toss between two.
+LEAST_SURE = 0.55
 
 # ISO 639-1 codes by family; a language missing here is a family of its own.
 FAMILIES = {
@@ -139,11 +144,13 @@ def identify(text: Column, model: Tree) -> Column:
     return run(text)
 
 
-def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` whose language can be told; texts that are null or have no letter go.
+def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: float = LEAST_SURE) -> DataFrame:
+    """``docs`` whose language is told with a confidence of at least ``least``.
 
-    Without a labelled text there is no language to learn, and every text with a letter stays."""
+    Texts that are null or have no letter go, and so do texts in which languages are mixed or
+    that look like none of those learned. Without a labelled text there is no language to
+    learn, and every text with a letter stays."""
     model = fit(docs, text_col, lang_col)
     if not model.families:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    return docs.where(identify(F.col(text_col), model)["lang"] != UNKNOWN)
+    return docs.where(bind(identify(F.col(text_col), model), lambda told: (told["lang"] != UNKNOWN) & (told["score"] >= least)))
