@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import text
 from vitrina.operators import fold as fo
+from vitrina.operators.ranks import lower_median
 from vitrina.operators.versions import numbered
 from vitrina.operators.windows import TIME_BLOCK_SECONDS, prefix_value
 from vitrina.plans import analytics as an
@@ -136,6 +137,39 @@ def price_cut_responses(spark: SparkSession, tables: str) -> DataFrame:
         _moment(-F.col("answer.back")).alias("answered_at"), F.col("answer.new_price").alias("answer_price"))
 
 
+def store_head_to_head(spark: SparkSession, tables: str) -> DataFrame:
+    """Every two stores compared: products that one or both sell, who is cheaper on those, and the
+    median of the first store's price relative to the second's."""
+    listed = an.current_priced(spark, tables).where("price is not null").select(
+        text.name_key(F.col("nombre")).alias("name_key"), "tienda", "price").where("name_key <> ''")
+    prices = written(listed.groupBy("name_key", "tienda").agg(F.min("price").alias("price")), "store_head_to_head", "prices")
+    sizes = prices.groupBy("tienda").count()
+    # One row of all stores, of which there are few, makes the pairs.
+    every = sizes.agg(F.collect_list(F.struct("tienda", "count")).alias("stores"))
+    pairs = every.select("stores", F.explode("stores").alias("a")).select("a", F.explode("stores").alias("b")).where("a.tienda < b.tienda").select(
+        F.col("a.tienda").alias("store_a"), F.col("b.tienda").alias("store_b"), F.col("a.count").alias("n_a"), F.col("b.count").alias("n_b"))
+    a = prices.select("name_key", F.col("tienda").alias("store_a"), F.col("price").alias("a"))
+    b = prices.select("name_key", F.col("tienda").alias("store_b"), F.col("price").alias("b"))
+    both = a.join(b, "name_key").where("store_a < store_b").withColumn("ratio", F.col("a") / F.col("b"))
+    keys = ["store_a", "store_b"]
+    counts = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("shared"), *[F.count_if(c).alias(n) for n, c in (
+        ("a_cheaper", F.col("a") < F.col("b")), ("b_cheaper", F.col("a") > F.col("b")), ("equal_price", F.col("a") == F.col("b")))])
+    rows = pairs.join(counts, keys, "left").fillna(0).join(lower_median(both, keys, "ratio", "median_ratio"), keys, "left")
+    return rows.select(*keys, (F.col("n_a") - F.col("shared")).alias("only_a"), (F.col("n_b") - F.col("shared")).alias("only_b"),
+                       "shared", "a_cheaper", "b_cheaper", "equal_price", "median_ratio")
+
+
+STORE_HEAD_TO_HEAD_SQL = "WITH " + sn.SNAPSHOT_CTE.strip() + f""",
+p AS (SELECT {q.name_key('nombre')} AS k, tienda, min({q.price_num('precio')}) AS price FROM snapshot
+  WHERE {q.price_num('precio')} IS NOT NULL AND nombre IS NOT NULL AND {q.name_key('nombre')} <> '' GROUP BY ALL),
+c AS (SELECT tienda, count(*) AS n FROM p GROUP BY ALL),
+both_sell AS (SELECT a.tienda AS store_a, b.tienda AS store_b, a.price AS a, b.price AS b FROM p a JOIN p b ON a.k = b.k AND a.tienda < b.tienda)
+SELECT x.tienda AS store_a, y.tienda AS store_b, any_value(x.n) - count(a) AS only_a, any_value(y.n) - count(a) AS only_b, count(a) AS shared,
+  count(*) FILTER (WHERE a < b) AS a_cheaper, count(*) FILTER (WHERE a > b) AS b_cheaper,
+  count(*) FILTER (WHERE a = b) AS equal_price, quantile_disc(a / b, 0.5) AS median_ratio
+FROM c x JOIN c y ON x.tienda < y.tienda LEFT JOIN both_sell s ON s.store_a = x.tienda AND s.store_b = y.tienda GROUP BY ALL"""
+
+
 _STORE_PRICES = "WITH " + sn.SNAPSHOT_CTE.strip() + f""",
 named AS (SELECT tienda, product_id, {q.name_key('nombre')} AS name_key FROM snapshot),
 seen AS (SELECT name_key, tienda, product_id, scraped_at AS ts,
