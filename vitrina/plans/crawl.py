@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import links, money, text
 from vitrina.operators import cards as ca
 from vitrina.operators import fold as fo
+from vitrina.operators import marketplace as mp
 from vitrina.operators import rules as ru
 from vitrina.plans import classify as cl
 from vitrina.plans import offers as of
@@ -58,7 +59,7 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
     offer rows shaped like scraped offers."""
     store = F.col("store")
     names = F.col("name_texts")
-    name_raw = _by_store(store, {"Pacifico": F.array_join(names, " ")}, F.get(names, 0))
+    name_raw = _by_store(store, {"Pacifico": F.array_join(names, " "), "Llanos": mp.name(F.col("card"))}, F.get(names, 0))
     hrefs = F.col("hrefs")
     pac_href = F.get(F.filter(hrefs, lambda h: h.contains("/producto/")), 0)
     href = _by_store(store, {"Pacifico": pac_href}, F.get(hrefs, 0))
@@ -80,12 +81,12 @@ def cards_to_offers(raw: DataFrame, rule_rows: list[dict], bp: dict[str, list[st
     pac_price = F.when(F.size(pv) == 2, F.array_max(pv)).when(F.size(pv) == 1, F.get(pv, 0))
     pac_promo = F.when(F.size(pv) == 2, F.array_min(pv)).when(
         (F.size(pv) == 1) & (p > 0), money.promo_from_badge(F.get(pv, 0), p))
-    attr = money.digits_value(F.get(F.col("price_attrs"), 0))
-    ll_price = F.coalesce(F.when(attr != 0, attr), one)
+    d = d.withColumn("__market", F.when(store == "Llanos", mp.prices(F.col("card"))))
     n_price = _by_store(store, {
-        "Sabana": F.array_max(sv), "Pacifico": pac_price, "Llanos": ll_price,
+        "Sabana": F.array_max(sv), "Pacifico": pac_price, "Llanos": F.col("__market.precio"),
     }, F.coalesce(one, F.lit(0)))
-    n_promo = _by_store(store, {"Sabana": F.when(F.size(sv) >= 2, F.array_min(sv)), "Pacifico": pac_promo})
+    n_promo = _by_store(store, {"Sabana": F.when(F.size(sv) >= 2, F.array_min(sv)), "Pacifico": pac_promo,
+                              "Llanos": F.col("__market.promocion")})
     d = d.withColumn("__np", n_price).withColumn("__nq", n_promo)
     np_, nq = F.col("__np"), F.col("__nq")
     precio = _by_store(store, {s: _fmt(F.when(np_ != 0, np_), s) for s in of.STORE_DISPLAY})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import html as H
 from vitrina.functions import links, money, text
 from vitrina.operators import cards as ca
+from vitrina.operators import marketplace as mp
 from vitrina.plans import sqlparts as q
 from vitrina.sources.storage import run_folder
 from vitrina.sources.tables import read_table
@@ -516,6 +517,14 @@ def image_pick(spark: SparkSession, tables: str) -> DataFrame:
     return c.select("page_id", "pos", ca.pick_image(img_src, img_set, src_set, LLANOS_IMAGE_HOST).alias("image"))
 
 
+def marketplace_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """Name, list price, promotion and discount of each marketplace card that has a name."""
+    card = F.col("card")
+    found = _llanos_cards(spark, tables).select(
+        "page_id", "pos", mp.name(card).alias("nombre"), mp.prices(card).alias("p"), mp.discount(card).alias("descuento_pct"))
+    return found.where("nombre <> ''").select("page_id", "pos", "nombre", "p.precio", "p.promocion", "descuento_pct")
+
+
 def seller_name(shown: Column) -> Column:
     """The seller a card shows, without a leading 'Por '; the store itself when none is left."""
     name = text.strip_ws(F.regexp_replace(F.concat(text.strip_ws(shown), F.lit(" ")), "^Por ", ""))
