@@ -3,8 +3,8 @@
 Rule tables are small configuration tables. They are read once on the Spark driver behind
 an explicit row-count check and compiled into one native column expression (ordered
 ``CASE WHEN`` over ``contains``), so classification runs inside whole-stage code generation
-with no join and no Python. ``first_match_by_join`` is the same rule applied as a broadcast
-join of the (size-checked) rule table, used to check that both readings agree.
+with no join and no Python. Packs beyond that size, such as mined or imported keyword lists,
+are applied by ``first_match_by_join``, which gives the same labels.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Most rule rows compiled into one expression; larger packs are refused, not truncated.
 MAX_RULES = 20000
+# Characters in a run by which texts are indexed for keywords.
+GRAM = 3
 
 
 def collect_rules(df: DataFrame, max_rows: int = MAX_RULES) -> list[dict]:
@@ -101,18 +103,47 @@ def keyword_hits(txt: Column, rules: list[dict]) -> Column:
                                                x["pack"].alias("pack"), x["label"].alias("label")))
 
 
-def first_match_by_join(items: DataFrame, text_col: str, id_col: str, rules: DataFrame) -> DataFrame:
-    """Same answer as ``first_match`` with the rules joined as a table.
+def _grams(text: Column, size: int) -> Column:
+    """The distinct runs of ``size`` characters in ``text``; none where it is shorter or null."""
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    runs = F.array_distinct(F.transform(starts, lambda i: text.substr(i, F.lit(size))))
+    return F.when(F.length(text) >= size, runs).otherwise(F.array().cast("array<string>"))
+
+
+def texts_with_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``texts(text)`` and ``keywords(keyword)``, each distinct -> ``(text, keyword)`` for every
+    non-empty keyword that is a substring of a text.
 
-    The rule table is broadcast only after its size is checked; each item keeps the label of
-    its lowest-rank hit.
+    The texts are indexed by their runs of three characters. A keyword looks only at the texts
+    with its rarest run, so neither table has a size limit and they are never paired in full.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows, more than the {MAX_RULES} that are broadcast")
-    r = rules.select(F.col("rank").alias("__rank"), F.col("label").alias("__label"),
-                     F.coalesce(F.col("keyword"), F.lit("")).alias("__kw"))
-    hits = items.select(id_col, text_col).join(
-        F.broadcast(r), (F.col("__kw") == "") | F.col(text_col).contains(F.col("__kw")), "left"
+    words = keywords.where("keyword <> ''").withColumn("size", F.least(F.length("keyword"), F.lit(GRAM)))
+    sizes = sorted(r["size"] for r in words.select("size").distinct().collect())
+    if not sizes:
+        return texts.select("text", F.lit(None).cast("string").alias("keyword")).where(F.lit(False))
+    index = texts.select("text", F.explode(F.concat(*[_grams(F.col("text"), n) for n in sizes])).alias("gram"))
+    own = F.lit(None).cast("array<string>")
+    for n in sizes:
+        own = F.when(F.col("size") == n, _grams(F.col("keyword"), n)).otherwise(own)
+    common = index.groupBy("gram").count()
+    rarest = (
+        words.select("keyword", F.explode(own).alias("gram")).join(common, "gram", "left")
+        .groupBy("keyword").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "gram"))["gram"].alias("gram"))
     )
-    return hits.groupBy(id_col).agg(F.min_by("__label", "__rank").alias("label"))
+    return index.join(rarest, "gram").where(F.contains("text", "keyword")).select("text", "keyword")
+
+
+def first_match_by_join(items: DataFrame, text_col: str, id_col: str, rules: DataFrame) -> DataFrame:
+    """Same answer as ``first_match`` with the rules joined as a table of any size."""
+    ranked = rules.select(F.coalesce("keyword", F.lit("")).alias("keyword"), F.struct("rank", "label").alias("rule"))
+    ranked = ranked.groupBy("keyword").agg(F.min("rule").alias("rule"))
+    # A rule with an empty keyword takes every item that no earlier rule takes.
+    rest = ranked.where("keyword = ''").select("rule.*").first()
+    items = items.select(id_col, F.col(text_col).alias("text"))
+    hits = texts_with_keywords(items.where("text is not null").select("text").distinct(), ranked.select("keyword"))
+    best = hits.join(ranked, "keyword").groupBy("text").agg(F.min("rule").alias("rule"))
+    rule = F.col("rule")
+    if rest is not None:
+        kind = ranked.schema["rule"].dataType
+        rule = F.least(rule, F.struct(F.lit(rest["rank"]).alias("rank"), F.lit(rest["label"]).alias("label")).cast(kind))
+    return items.join(best, "text", "left").select(id_col, rule["label"].alias("label"))
