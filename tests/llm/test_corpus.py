@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,31 @@ def test_shingle_join_equals_brute_force(docs, rows, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_similar_sets_share_a_list_whatever_their_size():
+    draw, none, met = np.random.default_rng(1), np.empty(0, np.uint64), 0
+    for n in [3, 60, 430, 511, 512, 602, 603, 640, 708, 709, 2000] * 40:
+        percent = int(draw.choice([80, 85]))
+        # The partner lacks some shingles and has as many others as the limit allows.
+        a = draw.integers(0, 2**63, n).astype(np.uint64)
+        gone = int(n * draw.random() * (100 - percent) / 100)
+        extra = draw.integers(0, 2**63, max(0, (n - gone) * 100 // percent - n)).astype(np.uint64)
+        a, b = np.unique(a), np.unique(np.concatenate([a[gone:], extra]))
+        both = shingle_join.overlap(a, b)
+        if 100 * both >= percent * (len(a) + len(b) - both):
+            met += 1
+            assert len(np.intersect1d(shingle_join.lookups(a, none, percent), shingle_join.lookups(b, none, percent)))
+    assert met > 300
+
+
+def test_one_of_repeated_rows_stays(spark):
+    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 2), (2, "A B C", 3), (3, None, 4), (3, None, 5), (None, "d", 6)],
+                                 "doc_id long, text string, copies int")
+    left = shingle_join.keep_one(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.select("doc_id", "text").collect() if r["text"]) == [(0, "d"), (1, "a b c")]
+    assert left.where("doc_id = 3").count() == 1
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     # Made-up texts: 96 runs of five words, then the same with 22 more (0.81) and with 30 more (0.76).
     text = " ".join(f"w{k}" for k in range(100))

@@ -53,7 +53,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of one another, by shared word shingles."""
-    return shingle_join.similar_groups(read_table(spark, folder, "documents")).drop("print")
+    return shingle_join.similar_groups(read_table(spark, folder, "documents")).drop("print", "copies")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
