@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.test_fold import frames, make_case
 from vitrina.operators import fold as fo
 from vitrina.plans import analytics as an
-from vitrina.sources.storage import VersionedTable
+from vitrina.sources.storage import VersionedTable, list_names
 from vitrina.streaming import backfill, daily_price, fold_stream, price_drops
 
 
@@ -195,3 +195,21 @@ def test_no_finished_day_is_lost_when_a_batch_stops_halfway(spark, run_dir, monk
     expected = daily_price.daily_prices(spark, out).where(F.col("day") <= F.lit(last).cast("date"))
     assert expected.count() > 0
     assert {tuple(r) for r in daily_price.finished_days(spark, out).select(expected.columns).collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_waiting_files_make_one_batch_that_keeps_no_state_store(spark, run_dir):
+    rows, _ = make_case(33)
+    for r in rows:
+        r["precio"] = "1000 COP"
+    o, _ = frames(spark, rows, [])
+    for first, last in [(0, 1500), (1500, 10**9), (0, 400)]:
+        part = o.where((F.col("seq") >= first) & (F.col("seq") < last))
+        part.repartition(3).write.parquet(f"{run_dir}/landing/file={first + last}")
+        daily_price.start_daily_price_stream(spark, f"{run_dir}/landing/file=*", f"{run_dir}/daily", files_per_batch=None)
+        price_drops.start_price_drop_stream(spark, f"{run_dir}/landing/file=*", f"{run_dir}/drops", files_per_batch=None)
+    for job, table in [("daily", "daily"), ("drops", "last_price")]:
+        assert VersionedTable(spark, f"{run_dir}/{job}/{table}").versions() == [1, 2, 3]
+        assert "state" not in list_names(spark, f"{run_dir}/{job}/checkpoint")
+    priced = price_drops.priced_rows(o.dropDuplicates(["seq"])).count()
+    assert daily_price.daily_prices(spark, f"{run_dir}/daily").agg(F.sum("n_obs")).first()[0] == priced
+    assert price_drops.late_prices(spark, f"{run_dir}/drops").count() == 0

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import money
 from vitrina.operators import fold as fo
-from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import each_once, pass_over, previous, read_offer_stream, run_batches
+from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable, written
+from vitrina.streaming.common import each_once, previous, read_offer_stream, run_batches
 
 KEY = ["tienda", "product_id", "day"]
 COLUMNS = ["tienda", "product_id", "day", "min_price", "max_price", "last_price", "n_obs"]
+# What the job reads of an offer.
+READ = ["seq", "tienda", "enlace", "categoria", "present", "precio", "scraped_at"]
 
 
 def daily_partials(rows: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def merge(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def start_daily_price_stream(
     spark: SparkSession, landing: str, out_root: str, grace_days: int = 3,
-    files_per_batch: int = 1, until_done: bool = True, n_buckets: int = MIN_BUCKETS,
+    files_per_batch: int | None = 1, until_done: bool = True, n_buckets: int = MIN_BUCKETS,
 ):
     """Maintain the daily price table from landed offers; versions follow micro-batches.
 
@@ -53,12 +55,11 @@ def start_daily_price_stream(
     """
     aggs = BucketedTable(spark, f"{out_root}/daily", KEY, n_buckets)
     finished = VersionedTable(spark, f"{out_root}/finished_days")
+    arrived = VersionedTable(spark, f"{out_root}/arrived")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if aggs.is_published(version):
-            pass_over(batch)
-        else:
+        if not aggs.is_published(version):
             merge_batch(batch, version)
         # Also when the batch is run again because it stopped right after the table was published.
         done = finished_rows(aggs, version)
@@ -68,8 +69,8 @@ def start_daily_price_stream(
     def merge_batch(batch: DataFrame, version: int) -> None:
         prev = previous(aggs, version)
         info = aggs.info(prev) if prev is not None else {"horizon": None}
-        rows = batch.cache()
-        part = daily_partials(rows)
+        rows = each_once(batch, arrived, version)
+        part = written(daily_partials(rows), "daily_price", "partials")
         newest = rows.agg(F.max(F.to_date("scraped_at"))).first()[0]
         touched = part.agg(F.collect_set(aggs.bucket())).first()[0]
         merged = part if prev is None else merge(aggs.read(prev, sorted(touched)), part)
@@ -79,9 +80,8 @@ def start_daily_price_stream(
             h = newest - datetime.timedelta(days=grace_days)
             horizon = str(h) if old_h is None or str(h) > old_h else old_h
         aggs.publish_buckets(merged, version, prev, meta={"horizon": horizon})
-        rows.unpersist()
 
-    return run_batches(each_once(read_offer_stream(spark, landing, files_per_batch)),
+    return run_batches(read_offer_stream(spark, landing, files_per_batch).select(READ),
                        f"{out_root}/checkpoint", apply, until_done)
 
 

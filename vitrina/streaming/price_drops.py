@@ -19,10 +19,12 @@ from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.operators.windows import prefix_value
 from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
-from vitrina.streaming.common import each_once, pass_over, previous, read_offer_stream, run_batches
+from vitrina.streaming.common import each_once, previous, read_offer_stream, run_batches
 
 # An alert fires when the new price is at most this share of the previous one.
 DROP_SHARE = 0.9
+# What the job reads of an offer.
+READ = ["seq", "tienda", "enlace", "categoria", "present", "precio"]
 
 
 def priced_rows(rows: DataFrame) -> DataFrame:
@@ -33,22 +35,21 @@ def priced_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
-                            share: float = DROP_SHARE, files_per_batch: int = 1,
+                            share: float = DROP_SHARE, files_per_batch: int | None = 1,
                             until_done: bool = True, n_buckets: int = MIN_BUCKETS):
     """Start the alert stream. The last-price state is kept in ``n_buckets`` hash buckets of
     the product key; a micro-batch reads and rewrites only the buckets of its products."""
     state = BucketedTable(spark, f"{out_root}/last_price", fo.KEY, n_buckets)
     alerts = VersionedTable(spark, f"{out_root}/alerts")
     late = VersionedTable(spark, f"{out_root}/late")
+    arrived = VersionedTable(spark, f"{out_root}/arrived")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if state.is_published(version):
-            pass_over(batch)
             return
         prev = previous(state, version)
-        batch = batch.cache()
-        rows = priced_rows(batch)
+        rows = new = priced_rows(each_once(batch, arrived, version)).cache()
         touched = sorted(rows.agg(F.collect_set(state.bucket())).first()[0])
         both = rows.withColumn("is_new", F.lit(True))
         if prev is not None:
@@ -68,9 +69,9 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
         last = both.groupBy(*fo.KEY).agg(F.max(F.struct("seq", "price")).alias("l")).select(
             *fo.KEY, "l.seq", "l.price")
         state.publish_buckets(last, version, prev)
-        batch.unpersist()
+        new.unpersist()
 
-    return run_batches(each_once(read_offer_stream(spark, landing, files_per_batch)),
+    return run_batches(read_offer_stream(spark, landing, files_per_batch).select(READ),
                        f"{out_root}/checkpoint", apply, until_done)
 
 
