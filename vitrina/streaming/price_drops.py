@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import money
 from vitrina.operators import fold as fo
 from vitrina.operators.windows import prefix_value
-from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable
+from vitrina.sources.storage import MIN_BUCKETS, BucketedTable, VersionedTable, written
 from vitrina.streaming.common import each_once, previous, read_offer_stream, run_batches
 
 # An alert fires when the new price is at most this share of the previous one.
@@ -49,7 +49,7 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
         if state.is_published(version):
             return
         prev = previous(state, version)
-        rows = new = priced_rows(each_once(batch, arrived, version)).cache()
+        rows = written(priced_rows(each_once(batch, arrived, version)), "price_drops", "priced")
         touched = sorted(rows.agg(F.collect_set(state.bucket())).first()[0])
         both = rows.withColumn("is_new", F.lit(True))
         if prev is not None:
@@ -69,7 +69,6 @@ def start_price_drop_stream(spark: SparkSession, landing: str, out_root: str,
         last = both.groupBy(*fo.KEY).agg(F.max(F.struct("seq", "price")).alias("l")).select(
             *fo.KEY, "l.seq", "l.price")
         state.publish_buckets(last, version, prev)
-        new.unpersist()
 
     return run_batches(read_offer_stream(spark, landing, files_per_batch).select(READ),
                        f"{out_root}/checkpoint", apply, until_done)
