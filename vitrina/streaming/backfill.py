@@ -25,7 +25,7 @@ def _tables(spark: SparkSession, out_root: str) -> tuple[VersionedTable, Version
 
 
 def start_backfill_stream(
-    spark: SparkSession, landing: str, state: DataFrame, out_root: str, files_per_batch: int = 1,
+    spark: SparkSession, landing: str, state: DataFrame, out_root: str, files_per_batch: int | None = 1,
     until_done: bool = True, merge_every: int = MERGE_EVERY,
 ):
     """Fold landed offer files, in whatever order and cut, into the stored ``state``.
