@@ -213,3 +213,15 @@ def test_waiting_files_make_one_batch_that_keeps_no_state_store(spark, run_dir):
     priced = price_drops.priced_rows(o.dropDuplicates(["seq"])).count()
     assert daily_price.daily_prices(spark, f"{run_dir}/daily").agg(F.sum("n_obs")).first()[0] == priced
     assert price_drops.late_prices(spark, f"{run_dir}/drops").count() == 0
+
+
+def test_fold_stream_adds_to_buckets_and_merges_them_now_and_then(spark, run_dir):
+    rows, state = make_case(34)
+    o, s = frames(spark, rows, state)
+    land(o, f"{run_dir}/landing", [700, 1400, 2100])
+    fold_stream.start_fold_stream(spark, f"{run_dir}/landing/file=*", s, f"{run_dir}/out", n_buckets=1, merge_every=3)
+    table = fold_stream.snapshot_table(spark, f"{run_dir}/out")
+    held = [table.info(v)["buckets"]["0"] for v in range(5)]
+    assert held[1] == [held[0], held[1][1]] and held[2][:2] == held[1] and held[4][0] == held[3]
+    expected = {tuple(r) for r in fo.fold(o, s).collect()}
+    assert {tuple(r) for r in fold_stream.latest_snapshot(spark, f"{run_dir}/out").collect()} == expected
