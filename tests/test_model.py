@@ -18,3 +18,10 @@ def test_category_model_accuracy(spark, sf001):
     latest = max(fs.listStatus(runs), key=lambda st: st.getModificationTime()).getPath().toString()
     ev = json.loads(read_text(spark, f"{latest}/evaluation.json"))
     assert ev["accuracy"] >= 0.85
+
+
+def test_model_has_no_more_features_than_terms(spark):
+    # Made-up listings.
+    rows = [(str(k), f"{kind} {k % 5}", kind) for k in range(40) for kind in ("tv", "radio")]
+    fitted = mo.train(spark.createDataFrame(rows, "product_id string, nombre string, categoria string"))
+    assert fitted.stages[-1].numFeatures <= 2 + 5 + 10

@@ -1,8 +1,8 @@
 """Category model: learn the category from the product name with Spark ML.
 
 Labels are the snapshot's categories of half the products (an even hash of the product id);
-the other half is held out. Names are folded, cut into words and word pairs, hashed into a
-sparse term space and weighted by IDF; a multinomial logistic regression predicts the
+the other half is held out. Names are folded, cut into words and word pairs, numbered and
+weighted by IDF; a multinomial logistic regression predicts the
 category of every applicable offer. Training, scoring and evaluation all run distributed.
 """
 
@@ -12,7 +12,7 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (IDF, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer,
+from pyspark.ml.feature import (IDF, CountVectorizer, IndexToString, NGram, RegexTokenizer, SQLTransformer,
                                 StringIndexer, StringIndexerModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from vitrina.plans import snapshot as sn
 from vitrina.sources.storage import run_folder, write_text
 from vitrina.sources.tables import read_table
 
+# Terms that the model knows at most, the most frequent ones. Each round of training sums a weight per
+# term and category in every task, so only terms that occur take part.
 FEATURES = 1 << 18
 
 
@@ -34,7 +36,7 @@ def pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="name_text", outputCol="words", pattern="[^a-z0-9]+", minTokenLength=1)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     both = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES, binary=True)
+    tf = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=FEATURES, binary=True)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     label = StringIndexer(inputCol="categoria", outputCol="label", handleInvalid="skip")
     lr = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, family="multinomial")
