@@ -274,6 +274,22 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert q > 0.95 and t > 0.9
 
 
+def test_quality_ranking_weighs_every_pair(spark):
+    # Made-up texts; good and bad ones overlap.
+    texts = [("word " * (k % 7 + 1) + "Other, words. " * (k % 5) + "x" * (k % 11), int(k * 37 % 100 < 30 + 8 * (k % 5))) for k in range(120)]
+    docs = spark.createDataFrame([(k, t, y) for k, (t, y) in enumerate(texts)], "doc_id long, text string, quality int")
+    model = quality_rank.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    x = np.array([quality_rank.text_features(t) for t, _ in texts])
+    good = np.array([y for _, y in texts]) == 1
+    assert np.allclose(model.mean, x.mean(0))
+    z = np.clip((x - model.mean) / model.scale, -8, 8)
+    diff = (z[good][:, None] - z[~good][None]).reshape(-1, z.shape[1])
+    slope = diff.T @ (1 / (1 + np.exp(diff @ model.weights))) / len(diff) - 1e-3 * model.weights
+    # The penalised loss of all pairs is at its lowest, to within the width of a step.
+    assert np.abs(slope).max() < 1e-3
+    assert (model.worth(x) < model.cut).sum() == pytest.approx((~good).sum(), abs=3)
+
+
 def test_classifiers_take_odd_texts(docs, empty):
     tree = language_id.fit(empty)
     assert {r[0] for r in docs.select(language_id.identify(F.col("text"), tree)["lang"]).collect()} == {"und"}
