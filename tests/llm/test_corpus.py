@@ -114,6 +114,26 @@ def test_similar_sets_share_a_list_whatever_their_size():
     assert met > 300
 
 
+def test_near_copies_meet_once_however_many_lists_they_share(spark):
+    sets = [np.arange(k, 300 + k).astype(np.uint64) for k in range(12)]
+    rows = [(h, i, i // 2, (len(s), *shingle_join.sketch(s).tolist(), shingle_join.wide_sketch(s).tolist()))
+            for h in range(50) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "h long, id long, root long, id_set struct<n:long,s0:long,s1:long,s2:long,s3:long,wide:array<long>>")
+    met = sorted(map(tuple, shingle_join.across(members, 85).collect()))
+    assert met == [(a, b) for a in range(12) for b in range(a) if a // 2 != b // 2]
+
+
+@pytest.mark.parametrize("percent", [30, 85])
+def test_sketches_of_similar_sets_are_near_whatever_their_length(spark, percent):
+    # The sizes lie on both sides of a power of two, so one sketch is longer.
+    a, b = (np.arange(n).astype(np.uint64) for n in (1100, 1000 * percent // 85))
+    x, y = (F.array(*map(F.lit, shingle_join.wide_sketch(s).tolist())) for s in (a, b))
+    apart = spark.range(1).select(shingle_join._apart(x, y, percent)).first()[0]
+    # Shingles that fall on the same bit cancel out.
+    bits, more = min(64 * len(shingle_join.wide_sketch(s)) for s in (a, b)), len(a) - len(b)
+    assert apart <= more and abs(apart - bits / 2 * (1 - math.exp(-2 * more / bits))) < 0.1 * more
+
+
 def test_one_of_repeated_rows_stays(spark):
     docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 2), (2, "A B C", 3), (3, None, 4), (3, None, 5), (None, "d", 6)],
                                  "doc_id long, text string, copies int")
