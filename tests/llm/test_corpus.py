@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -221,6 +222,54 @@ def test_bpe_equals_whole_text_encoding(docs, rows):
         assert got[i].decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+@pytest.fixture
+def word_coder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return chunk_bpe.ChunkCoder(f.read(), spacing=4)
+
+
+@pytest.mark.parametrize("remembered", [40, 300_000])
+def test_bpe_of_odd_words_whatever_is_remembered(word_coder, monkeypatch, remembered):
+    monkeypatch.setattr(chunk_bpe, "PIECES", remembered)
+    draw = random.Random(3)
+    # Invented words: stops, contractions, letters that lower-casing or composing turns into marks.
+    words = ["Word", "word.", "İ.", "\u0958.", "\u0958", "don't", "'s.", "e\u0301,", "é,", "ab12.", "...", ".,", "漢字。", "漢字.", "x\x1cy", "a\u00a0b.",
+             "<|endoftext|>", "<|endoftext|>.", "ﬁn!", "naïve?!", "x\u0301", "\u0301", "привет", "ß:", "“q”.", "it's,"]
+    texts = [draw.choice(" \n\t").join(draw.choices(words, k=60)) for _ in range(40)] + [None, "", " "]
+    for some in (texts[:20], texts[20:], texts):
+        for text, (n, ids, decoded) in zip(some, word_coder.encode(some), strict=True):
+            whole = word_coder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert (n, ids) == (len(whole), " ".join(map(str, whole)))
+            assert decoded == word_coder.tokenizer.decode(whole, skip_special_tokens=False)
+
+
+def test_bpe_asks_for_new_words_together_and_remembers_them_briefly(word_coder):
+    draw, calls = random.Random(4), []
+
+    class Counted:
+        def __getattr__(self, name, of=word_coder.tokenizer):
+            calls.append(name)
+            return getattr(of, name)
+
+    word_coder.tokenizer = Counted()
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(200)) for _ in range(100)]  # invented words
+    tracemalloc.start()
+    word_coder.encode(texts)
+    word_coder.chunks.clear()
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(calls) <= 4
+    assert held < 250 * 20_000
+
+
+def test_bpe_encodes_parts_with_a_torn_joint_as_one(word_coder):
+    parts = [b"one two", b" three", b" four"]
+    word_coder.encode([p.decode() for p in parts])
+    word_coder.chunks = {p: b"" for p in parts}
+    ids = word_coder.tokenizer.encode("one two three", add_special_tokens=False).ids
+    assert np.frombuffer(b"".join(word_coder._repaired(parts, [True, False])), np.int32).tolist() == ids
+
+
 def test_language_model_counts_and_gain(docs, rows, empty):
     model, table = interpolated_lm.train(docs.dropDuplicates(["doc_id"]))
     tokens = {i: [*plain_words((t or "").translate(TO_LOWER)), ""] for i, t in rows}
