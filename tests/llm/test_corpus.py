@@ -285,6 +285,29 @@ def test_language_model_counts_and_gain(docs, rows, empty):
     assert all(r.n_known == 0 for r in interpolated_lm.score(docs, nothing, table).collect())
 
 
+def test_language_model_scores_every_word_after_the_one_before(docs, rows):
+    model, table = interpolated_lm.train(docs.where("doc_id < 20").dropDuplicates(["doc_id"]))
+    tokens = {i: [*plain_words((t or "").translate(TO_LOWER)), ""] for i, t in rows}
+    single = collections.Counter(w for i, ws in tokens.items() if i < 20 for w in ws)
+    double = collections.Counter(p for i, ws in tokens.items() if i < 20 for p in zip(["", *ws], ws))
+    got = by_id(interpolated_lm.score(docs, model, table))
+    for i, ws in tokens.items():
+        score = 0
+        for before, w in zip(["", *ws], ws):
+            pair, word, equal = model.weights[:, int(math.log2(single[before] + 1))]
+            follows = double[before, w] / max(single[before], 1)
+            score += math.log10(pair * follows + word * single[w] / model.total + equal / (len(single) + 1))
+        assert math.isclose(got[i].score, score, rel_tol=1e-9)
+
+
+def test_language_model_weights_fit_held_out_events():
+    estimates = np.array([[0.5, 0.0, 0.5], [0.1, 0.1, 0.1]])
+    weights = interpolated_lm.mixture(estimates, np.array([30.0, 10.0, 0.0]), np.array([3, 3, 5]))
+    # The likelihood 30 log(0.1 + 0.4 w) + 10 log(0.1 - 0.1 w) is greatest at w = 0.6875.
+    assert np.allclose(weights[:, 3], [0.6875, 0.3125], atol=1e-3)
+    assert np.allclose(weights[:, 9], weights[:, 3])
+
+
 def test_licences_are_found_and_inherited(spark):
     # Invented files; the notices are those in common use.
     files = spark.createDataFrame([
