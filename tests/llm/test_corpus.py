@@ -17,6 +17,7 @@ from vitrina.llm import (
     block_naming, chunk_bpe, decontaminate, interpolated_lm, language_id, license_scan, quality_rank,
     repeat_removal, shingle_join, toxicity_grammar,
 )
+from vitrina.llm.corpus import saved
 
 SCHEMA = "doc_id long, text string, lang string, id string, at int"
 TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -124,6 +125,20 @@ def test_near_copies_meet_once_however_many_lists_they_share(spark):
     assert met == [(a, b) for a in range(12) for b in range(a) if a // 2 != b // 2]
 
 
+def test_keys_of_leaders_are_found_without_dealing_out_all_keys(spark):
+    told = saved(spark.range(20_000).select("id", F.lit(1).alias("n"), F.array(F.xxhash64("id"), F.xxhash64("id", "id")).alias("keys")), "told")
+    classes = saved(told.where("id % 1000 <> 7").select("id"), "classes")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "30000")  # less than the leaders' ids take
+    try:
+        lists = shingle_join.led_lists(told, classes)
+        assert lists.count() == 2 * 19_980
+        assert "Exchange hashpartitioning" not in lists._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 @pytest.mark.parametrize("percent", [30, 85])
 def test_sketches_of_similar_sets_are_near_whatever_their_length(spark, percent):
     # The sizes lie on both sides of a power of two, so one sketch is longer.
