@@ -139,6 +139,19 @@ def test_keys_of_leaders_are_found_without_dealing_out_all_keys(spark):
         spark.conf.set(threshold, before)
 
 
+def test_lists_are_dealt_once_for_both_uses(spark):
+    told = saved(spark.range(100).select("id", F.lit(1).alias("n"), F.array(F.col("id") % 7).alias("keys")), "told")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is reused
+    try:
+        lists = shingle_join.led_lists(told, told.select("id")).repartition("h")
+        met = lists.join(lists.groupBy("h").agg(F.min("id").alias("lo")), "h").join(told.select("id", "n"), "id")
+        plan = met._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len([x for x in plan if "REPARTITION_BY_COL" in x and "Reused" not in x]) == 1
+
+
 @pytest.mark.parametrize("percent", [30, 85])
 def test_sketches_of_similar_sets_are_near_whatever_their_length(spark, percent):
     # The sizes lie on both sides of a power of two, so one sketch is longer.
